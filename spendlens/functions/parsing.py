@@ -53,7 +53,7 @@ def valid_int(c) -> Column:
 def parse_date(c) -> Column:
     """A real calendar date written yyyy-MM-dd; NULL otherwise."""
     c = _col(c)
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def valid_date(c) -> Column:
