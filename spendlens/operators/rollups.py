@@ -155,3 +155,30 @@ ROLLUPS = {
     },
 }
 ROLLUP_NAMES = list(ROLLUPS)
+
+
+TOTAL = "decimal(38,2)"
+
+
+def _measure_totals(df: DataFrame, prefix: str, name: str) -> DataFrame:
+    """One row per measure with the column's total (NULLs ignored, NULL when all are NULL)."""
+    sums = df.agg(*[F.sum(prefix + m).cast(TOTAL).alias(m) for m in ROLLUP_MEASURES])
+    return sums.select(
+        F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias(name)) for m in ROLLUP_MEASURES]))
+        .alias("t")
+    ).select("t.measure", f"t.{name}")
+
+
+def consistency(facts: DataFrame, daily: DataFrame, weekly: DataFrame, campaign: DataFrame) -> DataFrame:
+    """Per measure, its total over the facts and over each rollup, and whether all four agree."""
+    out = (
+        _measure_totals(facts, "", "fact_total")
+        .join(_measure_totals(daily, "", "daily_total"), "measure")
+        .join(_measure_totals(weekly, "", "weekly_total"), "measure")
+        .join(_measure_totals(campaign, "total_", "campaign_total"), "measure")
+    )
+    f = F.col("fact_total")
+    agree = f.eqNullSafe(F.col("daily_total")) & f.eqNullSafe(F.col("weekly_total")) & f.eqNullSafe(
+        F.col("campaign_total")
+    )
+    return out.select("measure", "fact_total", "daily_total", "weekly_total", "campaign_total", agree.alias("agree"))

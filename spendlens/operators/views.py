@@ -89,3 +89,26 @@ def campaign_ranking(campaigns: DataFrame) -> DataFrame:
 def top_campaigns(campaigns: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` campaigns with the highest lifetime spend (top-k, no full sort)."""
     return campaigns.orderBy(*campaign_order()).limit(n)
+
+
+JSON_FIELDS = ["spend", "impressions", "clicks", "conversions", "ctr", "cpc"]
+
+
+def json_lines(daily: DataFrame) -> DataFrame:
+    """Each daily row as a JSON object: date as yyyy-MM-dd, numbers as plain text, NULLs kept."""
+    obj = F.struct(
+        F.date_format("date", "yyyy-MM-dd").alias("date"),
+        *[F.col(c).cast("string").alias(c) for c in JSON_FIELDS],
+    )
+    return daily.select("date", F.to_json(obj, {"ignoreNullFields": "false"}).alias("json"))
+
+
+def export_json_lines(daily: DataFrame, path: str) -> None:
+    """Write the daily rollup as JSON lines text files."""
+    json_lines(daily).select(F.col("json").alias("value")).write.text(path)
+
+
+def read_json_lines(spark, path: str) -> DataFrame:
+    """Read exported lines back as (date, json)."""
+    lines = spark.read.text(path)
+    return lines.select(F.get_json_object("value", "$.date").cast("date").alias("date"), F.col("value").alias("json"))
