@@ -128,21 +128,20 @@ def violation_counts(typed: DataFrame, *, key_date: str = "date") -> DataFrame:
     """Per run and rule, the records breaking it (one record can break several rules).
 
     ``typed`` comes from :func:`type_records` with ``batch_id`` kept and, for
-    the repeated-key rule, the key's date column named by ``key_date``.
+    the repeated-key rule, the key's date column named by ``key_date``. One
+    aggregation per (run, key) counts every rule at once, so the landing is
+    scanned once; a second, much smaller aggregation totals them per run.
     """
-    row_rules = typed.groupBy("batch_id").agg(
-        *[F.sum(F.col(r).cast("long")).alias(r) for r in RULES[:-1]]
-    )
     key_cols = ["campaign_id", "adset_id", "ad_id", key_date]
-    repeated = (
-        typed.where(complete_key(key_cols))
-        .groupBy("batch_id", *key_cols)
-        .count()
-        .where(F.col("count") > 1)
-        .groupBy("batch_id")
-        .agg(F.sum("count").cast("long").alias("repeated_key"))
+    per_key = typed.groupBy("batch_id", *key_cols).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.col(r).cast("long")).alias(r) for r in RULES[:-1]],
+    )
+    repeated = F.when((F.col("n") > 1) & complete_key(key_cols), F.col("n")).otherwise(F.lit(0))
+    wide = per_key.groupBy("batch_id").agg(
+        *[F.sum(r).alias(r) for r in RULES[:-1]],
+        F.sum(repeated).alias("repeated_key"),
     )
-    wide = row_rules.join(repeated, "batch_id", "full")
     stacked = wide.select(
         "batch_id",
         F.explode(F.array(*[
@@ -158,21 +157,19 @@ def run_verdicts(typed: DataFrame, *, null_safe: bool = False) -> DataFrame:
 
     A run is rejected when any record is invalid or when a key repeats. With
     ``null_safe=False`` only keys without NULL parts count; with
-    ``null_safe=True`` NULL parts compare equal, so any repeat counts.
+    ``null_safe=True`` NULL parts compare equal, so any repeat counts. One
+    aggregation per (run, key), then a small one per run.
     """
-    per_run = typed.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum((~F.col("valid")).cast("long")).alias("invalid"),
+    per_key = typed.groupBy("batch_id", *KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum((~F.col("valid")).cast("long")).alias("bad"),
     )
-    keyed = typed if null_safe else typed.where(complete_key())
-    repeats = (
-        keyed.groupBy("batch_id", *KEY).count().where(F.col("count") > 1)
-        .groupBy("batch_id").agg(F.count(F.lit(1)).alias("repeated_keys"))
-    )
-    out = per_run.join(repeats, "batch_id", "left").select(
-        "batch_id",
-        F.col("records").cast("long").alias("records"),
-        F.col("invalid").cast("long").alias("invalid"),
-        F.coalesce("repeated_keys", F.lit(0)).cast("long").alias("repeated_keys"),
+    repeats = F.col("n") > 1
+    if not null_safe:
+        repeats = repeats & complete_key()
+    out = per_key.groupBy("batch_id").agg(
+        F.sum("n").cast("long").alias("records"),
+        F.sum("bad").cast("long").alias("invalid"),
+        F.sum(repeats.cast("long")).cast("long").alias("repeated_keys"),
     )
     return out.withColumn("accepted", (F.col("invalid") == 0) & (F.col("repeated_keys") == 0))
