@@ -15,9 +15,6 @@ from spendlens.functions.formats import count, money, percent
 from spendlens.functions.metrics import cpc, ctr, day_label, days_ago
 from spendlens.schemas import SUM_MONEY
 
-KPI_COLUMNS = ["spend", "impressions", "clicks", "conversions", "ctr", "cpc"]
-
-
 def _zero_sums() -> list:
     return [
         F.coalesce(F.sum(F.coalesce("spend", F.lit(0).cast(SUM_MONEY))), F.lit(0)).cast(SUM_MONEY).alias("spend"),
@@ -38,7 +35,6 @@ def kpi_totals(daily: DataFrame, as_of, days: int = 30) -> DataFrame:
     )
 
 
-
 def kpi_cards(totals: DataFrame) -> DataFrame:
     """Six labelled cards (position 1-6) from a one-row KPI totals frame."""
     cards = F.array(

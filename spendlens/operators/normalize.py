@@ -16,20 +16,18 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlens.functions.parsing import (
     conversions_total,
     parse_date,
     parse_decimal,
     parse_int,
-    valid_conversions,
 )
 from spendlens.schemas import FACT_VALUE_COLUMNS, KEY
 
 _DECIMAL_SPECS = {"spend": (12, 2), "cpm": (10, 2), "cpp": (10, 2), "ctr": (7, 4), "cpc": (10, 2)}
-_INT_COLUMNS = ["impressions", "clicks", "reach"]
 NUMBER_COLUMNS = ["spend", "impressions", "clicks", "reach", "cpm", "cpp", "ctr", "cpc"]
-FLAG_COLUMNS = ["missing_campaign_id", "bad_date", "bad_number", "bad_conversions", "valid"]
 RULES = ["missing_campaign_id", "bad_date", "bad_number", "bad_conversions", "repeated_key"]
 
 
@@ -40,13 +38,6 @@ def _typed_number(name: str) -> Column:
     return parse_int(name)
 
 
-def _bad_numbers() -> Column:
-    bad = F.lit(False)
-    for name in NUMBER_COLUMNS:
-        bad = bad | (F.col(name).isNotNull() & _typed_number(name).isNull())
-    return bad
-
-
 def type_records(
     records: DataFrame,
     *,
@@ -63,44 +54,46 @@ def type_records(
     carry through (batch_id, positions and so on). Output: ``keep``, the 17
     fact value columns, and the flags ``missing_campaign_id``, ``bad_date``,
     ``bad_number``, ``bad_conversions`` and ``valid``.
+
+    Values are parsed once, in a first projection that keeps the raw text
+    beside them; the flags then compare raw and typed columns instead of
+    parsing again.
     """
     keep = keep or []
-    date_text = F.col(date_column)
     if conversions == "list":
-        conv_value = conversions_total("conversions", missing_conversions)
-        conv_bad = ~valid_conversions("conversions")
+        conv_value = conversions_total("conversions", 0)
     elif conversions == "total":
         conv_value = parse_int("conversions")
-        conv_bad = F.col("conversions").isNotNull() & conv_value.isNull()
     else:
         raise ValueError(f"conversions must be 'list' or 'total', not {conversions!r}")
 
-    typed = {
-        "campaign_id": F.col("campaign_id"),
-        "campaign_name": F.col("campaign_name"),
-        "adset_id": F.col("adset_id"),
-        "adset_name": F.col("adset_name"),
-        "ad_id": F.col("ad_id"),
-        "ad_name": F.col("ad_name"),
-        "date": parse_date(date_text),
-        "spend": _typed_number("spend"),
-        "impressions": _typed_number("impressions"),
-        "clicks": _typed_number("clicks"),
-        "conversions": conv_value,
-        "reach": _typed_number("reach"),
-        "cpm": _typed_number("cpm"),
-        "cpp": _typed_number("cpp"),
-        "ctr": _typed_number("ctr"),
-        "cpc": _typed_number("cpc"),
-        "objective": F.col("objective"),
-    }
+    parsed = records.select(
+        *keep,
+        *[F.col(c) for c in ["campaign_id", "campaign_name", "adset_id", "adset_name", "ad_id", "ad_name", "objective"]
+          if c not in keep],
+        parse_date(date_column).alias("date"),
+        *[F.col(c).alias(f"_raw_{c}") for c in NUMBER_COLUMNS],
+        *[_typed_number(c).alias(c) for c in NUMBER_COLUMNS],
+        F.col("conversions").isNull().alias("_raw_conversions_null"),
+        conv_value.alias("_typed_conversions"),
+    )
+    bad_number = F.lit(False)
+    for c in NUMBER_COLUMNS:
+        bad_number = bad_number | (F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull())
     flags = {
         "missing_campaign_id": F.col("campaign_id").isNull(),
-        "bad_date": date_text.isNull() | parse_date(date_text).isNull(),
-        "bad_number": _bad_numbers(),
-        "bad_conversions": F.coalesce(conv_bad, F.lit(False)),
+        "bad_date": F.col("date").isNull(),
+        "bad_number": bad_number,
+        "bad_conversions": ~F.col("_raw_conversions_null") & F.col("_typed_conversions").isNull(),
     }
-    out = records.select(
+    typed = {c: F.col(c) for c in FACT_VALUE_COLUMNS}
+    if conversions == "list":
+        typed["conversions"] = F.when(F.col("_raw_conversions_null"), _missing(missing_conversions)).otherwise(
+            F.col("_typed_conversions")
+        )
+    else:
+        typed["conversions"] = F.col("_typed_conversions")
+    out = parsed.select(
         *keep,
         *[typed[c].alias(c) for c in FACT_VALUE_COLUMNS],
         *[v.alias(k) for k, v in flags.items()],
@@ -111,6 +104,10 @@ def type_records(
     )
 
 
+def _missing(value: int | None) -> Column:
+    return F.lit(value).cast(T.IntegerType())
+
+
 def normalize(records: DataFrame, missing_conversions: int | None = 0) -> DataFrame:
     """Landed wire records typed into fact columns with a ``valid`` flag, repeats kept."""
     typed = type_records(records, missing_conversions=missing_conversions, keep=["batch_id"])

@@ -18,7 +18,6 @@ from spendlens.functions.parsing import parse_date
 from spendlens.schemas import REGISTRY_COLUMNS
 
 REQUIRED = ["slug", "title", "author", "description", "file"]
-VIOLATION_RULES = [f"missing_{c}" for c in REQUIRED] + ["bad_created"]
 
 
 def _broken_rules(entries: DataFrame) -> DataFrame:

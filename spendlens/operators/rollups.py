@@ -19,11 +19,6 @@ from pyspark.sql import functions as F
 from spendlens.functions.metrics import cpc, ctr, week_start
 from spendlens.schemas import ROLLUP_MEASURES, SUM_MONEY
 
-PERIOD_COLUMNS = ["spend", "impressions", "clicks", "conversions", "ctr", "cpc"]
-CAMPAIGN_COLUMNS = [
-    "campaign_id", "campaign_name", "total_spend", "total_impressions", "total_clicks",
-    "total_conversions", "ctr", "cpc", "first_date", "last_date",
-]
 CAMPAIGN_DAY_COLUMNS = [
     "campaign_id", "campaign_name", "date", "spend", "impressions", "clicks", "conversions", "rows",
 ]

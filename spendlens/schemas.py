@@ -50,7 +50,6 @@ COLUMN_BATCH_FIELDS = [
 ]
 
 KEY = ["campaign_id", "adset_id", "ad_id", "date"]
-NULLABLE_KEY_PARTS = ["adset_id", "ad_id"]
 NAME_COLUMNS = ["campaign_name", "adset_name", "ad_name"]
 METRICS = ["spend", "impressions", "clicks", "conversions", "reach", "cpm", "cpp", "ctr", "cpc"]
 # The columns an upsert overwrites on a key match; id, status and created_at stay.

@@ -16,7 +16,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Landing tables whose rows are expensive to type or parse (regular expressions,
+# JSON bodies): worth spreading over all cores when a file yields few splits.
+CPU_HEAVY = {"insight_records", "insight_pages"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over the default parallelism if it has fewer partitions.
+
+    A small file with one or two row groups reads as one or two tasks; typing
+    or parsing it then leaves most cores idle. Inputs that already have at least
+    as many splits as there are cores (any large table) are returned unchanged,
+    so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` with its declared schema."""
     schema = schemas.TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(folder, name))
+    df = spark.read.schema(schema).parquet(table_path(folder, name))
+    return spread(df) if name in CPU_HEAVY else df
