@@ -94,39 +94,51 @@ def _touched_groups(before: DataFrame, after: DataFrame):
 def refresh_touched(store: Store, before: DataFrame, after: DataFrame) -> DataFrame:
     """Refresh the three rollups by recomputing only the groups a load touched.
 
-    Rows of untouched dates, weeks and campaign groups are copied from the
-    stored rollups; touched groups are recomputed from the facts (a group left
-    with no rows disappears). Returns the status per rollup.
+    ``before`` and ``after`` are the fact rows of the dates the load wrote,
+    before and after it. The dates whose rows were added, removed or changed
+    are re-aggregated from the facts (reading only those date partitions) into
+    the stored campaign-by-day aggregate. Daily rows of those dates, weekly rows
+    of their weeks and campaign rows of the touched (campaign_id,
+    campaign_name) groups are then derived from that aggregate, which is far
+    smaller than the facts; every other stored rollup row is kept as it was. A
+    group left with no rows disappears. Returns the status per rollup.
     """
-    touched = _touched_groups(before, after).checkpoint(eager=True)
-    facts = store.facts()
     spark = store.spark
-    status = []
-
+    if store.rollup_path("campaign_day") is None:
+        store.write_rollup("campaign_day", rollups.campaign_day_rollup(store.facts()))
+    touched = _touched_groups(before, after).checkpoint(eager=True)
     dates = touched.select("date").distinct()
-    fresh_daily = rollups.daily_rollup(facts.join(dates, "date", "left_semi"), ordered=False)
-    kept_daily = store.rollup("daily").join(dates, "date", "left_anti")
-    weeks = touched.select(rollups.week_start("date").alias("week")).distinct()
-    fresh_weekly = rollups.weekly_rollup(
-        facts.join(weeks, rollups.week_start("date") == weeks.week, "left_semi"), ordered=False
+    fresh_cd = rollups.campaign_day_rollup(store.facts().join(dates, "date", "left_semi"))
+    cd_path = store.write_rollup(
+        "campaign_day", store.rollup("campaign_day").join(dates, "date", "left_anti").unionByName(fresh_cd)
     )
-    kept_weekly = store.rollup("weekly").join(weeks, "week", "left_anti")
-    groups = touched.select("campaign_id", "campaign_name").distinct()
-    g = groups.alias("g")
-    in_group = (F.col("f.campaign_id").eqNullSafe(F.col("g.campaign_id"))) & (
-        F.col("f.campaign_name").eqNullSafe(F.col("g.campaign_name"))
-    )
-    fresh_campaign = rollups.campaign_rollup(
-        facts.alias("f").join(g, in_group, "left_semi"), ordered=False
-    )
-    stored_campaign = store.rollup("campaign").alias("f")
-    kept_campaign = stored_campaign.join(g, in_group, "left_anti")
-
-    for name, fresh, kept in [
-        ("daily", fresh_daily, kept_daily),
-        ("weekly", fresh_weekly, kept_weekly),
-        ("campaign", fresh_campaign, kept_campaign),
-    ]:
+    cd = spark.read.parquet(cd_path)
+
+    weeks = dates.select(rollups.week_start("date").alias("week")).distinct()
+    week_days = weeks.select(F.explode(F.sequence(F.col("week"), F.date_add("week", 6))).alias("date"))
+    groups = touched.select("campaign_id", "campaign_name").distinct().alias("g")
+
+    def in_group(alias: str):
+        return F.col(f"{alias}.campaign_id").eqNullSafe(F.col("g.campaign_id")) & F.col(
+            f"{alias}.campaign_name"
+        ).eqNullSafe(F.col("g.campaign_name"))
+
+    plans = {
+        "daily": (
+            store.rollup("daily").join(dates, "date", "left_anti"),
+            rollups.daily_from_campaign_day(cd.join(dates, "date", "left_semi"), ordered=False),
+        ),
+        "weekly": (
+            store.rollup("weekly").join(weeks, "week", "left_anti"),
+            rollups.weekly_from_campaign_day(cd.join(week_days, "date", "left_semi"), ordered=False),
+        ),
+        "campaign": (
+            store.rollup("campaign").alias("s").join(groups, in_group("s"), "left_anti"),
+            rollups.campaign_from_campaign_day(cd.alias("c").join(groups, in_group("c"), "left_semi"), ordered=False),
+        ),
+    }
+    status = []
+    for name, (kept, fresh) in plans.items():
         try:
             path = store.write_rollup(name, kept.unionByName(fresh))
             status.append((name, spark.read.parquet(path).count(), "refreshed"))

@@ -31,10 +31,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 import urllib.error
 import urllib.parse
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -218,4 +220,11 @@ class InsightsApiSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the ``ads_insights`` format with a session.
+
+    This module is the only library code that runs in Python workers, so it is
+    shipped to them by value; executors need PySpark and pyarrow, not this
+    package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(InsightsApiSource)

@@ -114,9 +114,11 @@ def walk_chains(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     jump = links.select("batch_id", F.col("page_id").alias("node"), F.col("nxt").alias("to"))
     reached = links.where(F.col("page_no") == 1).groupBy("batch_id").agg(F.min("page_id").alias("node"))
-    for _ in range(levels):
+    for level in range(levels):
         stepped = reached.join(jump, ["batch_id", "node"]).select("batch_id", F.col("to").alias("node"))
         reached = _checkpointed(reached.unionByName(stepped).distinct())
+        if level == levels - 1:
+            break
         further = jump.alias("a").join(
             jump.alias("b"),
             (F.col("a.batch_id") == F.col("b.batch_id")) & (F.col("a.to") == F.col("b.node")),
