@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import parse_date
+from spendlens.operators.keyed import collect_ordered, insert_if_absent, newest_first
 from spendlens.schemas import REGISTRY_COLUMNS
 
 REQUIRED = ["slug", "title", "author", "description", "file"]
@@ -45,13 +46,11 @@ def seed_registry(registry: DataFrame, entries: DataFrame) -> DataFrame:
     """The registry after seeding it from ``entries`` (entry_no, slug, ..., created)."""
     stop_no = _stop_entry(entries)
     candidates = entries if stop_no is None else entries.where(F.col("entry_no") < F.lit(stop_no))
-    first_per_slug = candidates.groupBy("slug").agg(
-        F.min_by(F.struct("title", "author", "description", "file", "created"), F.col("entry_no")).alias("e")
-    ).select(
-        "slug", "e.title", "e.author", "e.description", "e.file", parse_date("e.created").alias("created_at")
+    typed = candidates.select(
+        "entry_no", *REGISTRY_COLUMNS[:-1], parse_date("created").alias("created_at")
     )
-    inserted = first_per_slug.join(registry.select("slug"), "slug", "left_anti")
-    return registry.select(*REGISTRY_COLUMNS).unionByName(inserted.select(*REGISTRY_COLUMNS))
+    seeded = insert_if_absent(registry.select(*REGISTRY_COLUMNS), typed, ["slug"], ["entry_no"])
+    return seeded.select(*REGISTRY_COLUMNS)
 
 
 def lookup(registry: DataFrame, slug: str) -> DataFrame:
@@ -70,17 +69,9 @@ def by_author(registry: DataFrame) -> DataFrame:
     Authors are sorted by newest date, then name. An author's entries are one
     array, which suits a registry (tens to thousands of reports per author).
     """
-    entry = F.struct(
-        (-F.unix_date("created_at")).alias("neg_day"), "slug", "title", "description", "file", "created_at"
+    fields = ["slug", "title", "description", "file", "created_at"]
+    entries = collect_ordered(registry, ["author"], [newest_first("created_at"), F.col("slug")], fields)
+    latest = registry.groupBy("author").agg(F.max("created_at").alias("latest"))
+    return entries.join(latest, "author").select("author", "latest", "entries").orderBy(
+        F.col("latest").desc(), F.col("author").asc()
     )
-    grouped = registry.groupBy("author").agg(
-        F.max("created_at").alias("latest"),
-        F.array_sort(F.collect_list(entry)).alias("sorted"),
-    )
-    return grouped.select(
-        "author", "latest",
-        F.transform("sorted", lambda e: F.struct(
-            e["slug"].alias("slug"), e["title"].alias("title"), e["description"].alias("description"),
-            e["file"].alias("file"), e["created_at"].alias("created_at"),
-        )).alias("entries"),
-    ).orderBy(F.col("latest").desc(), F.col("author").asc())

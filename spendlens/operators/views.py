@@ -91,16 +91,35 @@ def top_campaigns(campaigns: DataFrame, n: int = 10) -> DataFrame:
     return campaigns.orderBy(*campaign_order()).limit(n)
 
 
-JSON_FIELDS = ["spend", "impressions", "clicks", "conversions", "ctr", "cpc"]
+def _json_fields(df: DataFrame) -> list:
+    fields = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if f.dataType.typeName() == "date":
+            c = F.date_format(c, "yyyy-MM-dd")
+        elif f.dataType.typeName() in ("decimal", "integer", "long", "short", "byte"):
+            c = c.cast("string")
+        fields.append(c.alias(f.name))
+    return fields
+
+
+def to_json_rows(df: DataFrame) -> DataFrame:
+    """Each row as one compact JSON object with every column, in column order.
+
+    Dates are written yyyy-MM-dd, decimals and integers as JSON strings in
+    plain notation with their scale ('2.01', '1000', '0.00'), and NULL fields
+    are kept as null.
+    """
+    return df.select(F.to_json(F.struct(*_json_fields(df)), {"ignoreNullFields": "false"}).alias("json"))
+
+
+DAILY_JSON_COLUMNS = ["date", "spend", "impressions", "clicks", "conversions", "ctr", "cpc"]
 
 
 def json_lines(daily: DataFrame) -> DataFrame:
-    """Each daily row as a JSON object: date as yyyy-MM-dd, numbers as plain text, NULLs kept."""
-    obj = F.struct(
-        F.date_format("date", "yyyy-MM-dd").alias("date"),
-        *[F.col(c).cast("string").alias(c) for c in JSON_FIELDS],
-    )
-    return daily.select("date", F.to_json(obj, {"ignoreNullFields": "false"}).alias("json"))
+    """The daily rollup as (date, json), one JSON object per day in the rollup's column order."""
+    d = daily.select(*DAILY_JSON_COLUMNS)
+    return d.select("date", F.to_json(F.struct(*_json_fields(d)), {"ignoreNullFields": "false"}).alias("json"))
 
 
 def export_json_lines(daily: DataFrame, path: str) -> None:
