@@ -7,6 +7,9 @@ tables, snapshots or a live source.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import json
 import logging
 
 from pyspark.sql import DataFrame
@@ -18,7 +21,7 @@ from spendlens.operators.registry import seed_registry
 from spendlens.plans.load import load_runs
 from spendlens.plans.refresh import create_rollups, refresh_rollups
 from spendlens.plans.store import Store
-from spendlens.sources import snapshots
+from spendlens.sources import api, snapshots
 from spendlens.sources.extracts import landed_extracts
 
 log = logging.getLogger("spendlens.jobs")
@@ -121,3 +124,58 @@ def init_store(store: Store, registry: DataFrame | None = None, seed: DataFrame
         if additions.limit(1).count() > 0:
             additions.write.mode("append").parquet(store.registry_path)
     return create_rollups(store)
+
+
+def _run_id(account: str, as_of: dt.date, started_at: dt.datetime) -> int:
+    digest = hashlib.sha1(f"{account}|{as_of}|{started_at.isoformat()}".encode()).digest()
+    return int.from_bytes(digest[:7], "big")
+
+
+def sync_from_api(
+    store: Store,
+    accounts: list[str],
+    as_of: dt.date,
+    lookback_days: int = 3,
+    *,
+    source_options: dict | None = None,
+    started_at: dt.datetime | None = None,
+) -> DataFrame:
+    """Extract each account's trailing window from the API, load it in order, then refresh the rollups.
+
+    The window runs from ``as_of - lookback_days`` through ``as_of`` (so a
+    lookback of N names N + 1 dates). Each account is one run; an account
+    whose paging fails is recorded as failed and loads nothing, while the other
+    accounts still load. The extract is fetched once (checkpointed) so
+    validation and the merge see the same rows. ``source_options`` are passed
+    to the ``ads_insights`` source (transport, token, base URL, ...).
+    """
+    if lookback_days < 0:
+        raise ValueError("lookback_days must not be negative")
+    spark = store.spark
+    started_at = started_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    since = as_of - dt.timedelta(days=lookback_days)
+    runs = spark.createDataFrame(
+        [(_run_id(a, as_of, started_at), a, "sync", as_of, lookback_days, since, as_of, started_at, "api")
+         for a in accounts],
+        schemas.SYNC_RUNS,
+    )
+    requests = [{"account": a, "since": since.isoformat(), "until": as_of.isoformat(), "tag": a} for a in accounts]
+    api.register(spark)
+    reader = spark.read.format("ads_insights").option("requests", json.dumps(requests)).option("onError", "record")
+    for key, value in (source_options or {}).items():
+        reader = reader.option(key, value)
+    raw = reader.load().checkpoint(eager=True)
+    by_account = runs.select("batch_id", F.col("account_id").alias("request_tag"))
+    fetched = raw.join(by_account, "request_tag")
+    records = fetched.where(F.col("error").isNull()).select("batch_id", *schemas.WIRE_FIELDS)
+    typed = type_records(records, missing_conversions=0, keep=["batch_id"])
+    counts = records.groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("records"))
+    failed = fetched.where(F.col("error").isNotNull()).select("batch_id", F.lit(True).alias("failed"))
+    sizes = runs.select("batch_id").join(counts, "batch_id", "left").join(failed, "batch_id", "left").select(
+        "batch_id",
+        F.coalesce("records", F.lit(0).cast("long")).alias("records"),
+        F.coalesce("failed", F.lit(False)).alias("chain_failed"),
+    )
+    result = load_runs(store, runs, typed, sizes)
+    refresh_rollups(store)
+    return result
