@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.normalize import complete_key, violation_counts
 from spendlens.operators.upsert import run_order
 from spendlens.schemas import KEY, UPDATE_COLUMNS
+from spendlens.tables import broadcast_if_small
 
 
 def faultless_records(typed: DataFrame, runs: DataFrame) -> DataFrame:
@@ -21,11 +22,8 @@ def faultless_records(typed: DataFrame, runs: DataFrame) -> DataFrame:
     ``typed`` is type_records output keeping ``batch_id`` and ``date_start``.
     """
     faulty = violation_counts(typed, key_date="date_start").select("batch_id").distinct()
-    return (
-        typed.join(faulty, "batch_id", "left_anti")
-        .where(complete_key())
-        .join(runs.select("batch_id", "started_at", "as_of", "kind"), "batch_id")
-    )
+    good_runs = runs.select("batch_id", "started_at", "as_of", "kind").join(faulty, "batch_id", "left_anti")
+    return typed.where(complete_key()).join(broadcast_if_small(good_runs, materialize=True), "batch_id")
 
 
 def restatement_log(records: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.parsing import parse_date
+from spendlens.tables import broadcast_if_small
 
 
 def late_rows(records: DataFrame, runs: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def late_rows(records: DataFrame, runs: DataFrame) -> DataFrame:
     is after its until, every dated record counts. The run's bounds are copied.
     """
     dated = records.select("batch_id", parse_date("date_start").alias("date")).where(F.col("date").isNotNull())
-    bounds = runs.select("batch_id", "since", "until")
+    bounds = broadcast_if_small(runs.select("batch_id", "since", "until"))
     outside = dated.join(bounds, "batch_id").where(
         (F.col("since") > F.col("until")) | (F.col("date") < F.col("since")) | (F.col("date") > F.col("until"))
     )
@@ -35,7 +36,7 @@ def campaign_name_history(records: DataFrame, runs: DataFrame) -> DataFrame:
     triples = records.where(F.col("campaign_id").isNotNull()).select(
         "campaign_id", "campaign_name", "batch_id"
     ).distinct()
-    timed = triples.join(runs.select("batch_id", "started_at"), "batch_id", "left")
+    timed = triples.join(broadcast_if_small(runs.select("batch_id", "started_at")), "batch_id", "left")
     return timed.groupBy("campaign_id", "campaign_name").agg(
         F.count(F.lit(1)).alias("runs"),
         F.min("started_at").alias("first_seen"),

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from spendlens.operators.normalize import complete_key
 from spendlens.schemas import FACT_COLUMNS, FACT_VALUE_COLUMNS, KEY, UPDATE_COLUMNS
+from spendlens.tables import broadcast_if_small
 
 RUN_ORDER = ["started_at", "batch_id"]
 
@@ -105,10 +106,10 @@ def merge_runs(facts: DataFrame, batch: DataFrame, *, null_safe: bool = False) -
 
 
 def accepted_batch(typed: DataFrame, verdicts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Records of accepted runs with their run's start time, ready for :func:`merge_runs`."""
-    ok = verdicts.where("accepted").select("batch_id")
-    return (
-        typed.join(ok, "batch_id", "left_semi")
-        .join(runs.select("batch_id", "started_at"), "batch_id")
-        .select("batch_id", "started_at", *FACT_VALUE_COLUMNS)
-    )
+    """Records of accepted runs with their run's start time, ready for :func:`merge_runs`.
+
+    The per-run side (accepted runs and their start) is one small table, joined
+    by a size-checked broadcast so the records are never shuffled by run.
+    """
+    ok_runs = verdicts.where("accepted").select("batch_id").join(runs.select("batch_id", "started_at"), "batch_id")
+    return typed.join(broadcast_if_small(ok_runs), "batch_id").select("batch_id", "started_at", *FACT_VALUE_COLUMNS)

@@ -21,6 +21,7 @@ from spendlens.operators.registry import seed_registry
 from spendlens.plans.load import load_runs
 from spendlens.plans.refresh import create_rollups, refresh_rollups
 from spendlens.plans.store import Store
+from spendlens.session import checkpoint_root
 from spendlens.sources import api, snapshots
 from spendlens.sources.extracts import landed_extracts
 
@@ -111,6 +112,7 @@ def init_store(store: Store, registry: DataFrame | None = None, seed: DataFrame
     registry rows never change, so running this again changes nothing.
     Returns the rollup status.
     """
+    checkpoint_root(store.spark)
     created = store.create_facts()
     if created:
         log.info("created empty fact table at %s", store.facts_path)

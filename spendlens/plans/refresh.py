@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import rollups
 from spendlens.plans.store import Store
+from spendlens.session import checkpoint_root
 
 log = logging.getLogger("spendlens.refresh")
 
@@ -104,6 +105,7 @@ def refresh_touched(store: Store, before: DataFrame, after: DataFrame) -> DataFr
     group left with no rows disappears. Returns the status per rollup.
     """
     spark = store.spark
+    checkpoint_root(spark)
     if store.rollup_path("campaign_day") is None:
         store.write_rollup("campaign_day", rollups.campaign_day_rollup(store.facts()))
     touched = _touched_groups(before, after).checkpoint(eager=True)

@@ -17,9 +17,17 @@ from pyspark.sql import SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session, set up for local sessions if missing."""
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext rely on the setting alone
+        if configured:
+            return configured.rstrip("/")
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    root = sc.getCheckpointDir() or configured
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")

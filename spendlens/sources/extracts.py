@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from spendlens.operators.normalize import type_records
 from spendlens.sources.column_batches import batch_sizes, unnest_columns
 from spendlens.sources.pages import chain_records
+from spendlens.tables import broadcast_if_small
 
 
 def landed_extracts(
@@ -33,7 +34,7 @@ def landed_extracts(
     raw wire records of record and page runs, for snapshots.
     """
     def landed(kind: str) -> DataFrame:
-        return runs.where(F.col("landed_as") == kind).select("batch_id")
+        return broadcast_if_small(runs.where(F.col("landed_as") == kind).select("batch_id"))
 
     rec = records.join(landed("records"), "batch_id", "left_semi")
     pg = pages.join(landed("pages"), "batch_id", "left_semi")

@@ -8,8 +8,15 @@ NULL rather than as a different plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlens import schemas
+from spendlens.session import checkpoint_root
+
+# Largest per-run table (one row per extraction run) that joins ship to every
+# task instead of shuffling the record side: a few tens of bytes per row, so
+# well under a hundred megabytes.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,10 +36,12 @@ def spread(df: DataFrame) -> DataFrame:
     as many splits as there are cores (any large table) are returned unchanged,
     so this adds no shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API: leave the plan as it is
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +49,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = schemas.TABLES[name]
     df = spark.read.schema(schema).parquet(table_path(folder, name))
     return spread(df) if name in CPU_HEAVY else df
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *, materialize: bool = False) -> DataFrame:
+    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows.
+
+    Used for per-run tables joined to record tables on batch_id: broadcasting
+    them keeps a hot run (one run holding a large share of the records) out of
+    a single shuffle partition. Larger tables are left to a shuffle join, where
+    adaptive execution splits skewed partitions. With ``materialize`` the table
+    is checkpointed first, so an expensive derivation is not computed twice
+    (once for the count, once for the join).
+    """
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        df = df.checkpoint(eager=True)
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
