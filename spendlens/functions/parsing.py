@@ -12,12 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Patterns end in \z (the very end of the text): a plain $ would also accept
+# a trailing line break, which the casts would then trim away.
 # Plain decimal text: an optional minus, digits, and an optional fraction.
-NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Whole-number text: an optional minus and digits only ('12.0' is not whole).
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A calendar date written yyyy-MM-dd.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Wide enough to hold any int-range total exactly, with room for fractions.
 _EXACT = T.DecimalType(38, 18)
