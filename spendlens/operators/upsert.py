@@ -12,13 +12,14 @@ Applying runs one after another is equivalent to one set-based merge:
 
 The merge is one aggregation on the full key, which is fine-grained (campaign,
 ad set, ad and day), plus one join with the stored rows of the touched dates.
-New rows get an id derived from the creating run and the key, so recomputing a
-lost partition reproduces the same ids.
+New rows get ids derived from the creating run and the key (or, for records
+with a NULL key part, the run, values and occurrence), so recomputing a lost
+partition reproduces the same ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,8 +97,14 @@ def merge_runs(facts: DataFrame, batch: DataFrame, *, null_safe: bool = False) -
     if null_safe:
         return merged
 
-    loose = batch.where(~complete_key()).select(
-        F.expr("uuid()").alias("id"),
+    # Each record with a NULL key part is a new row. Its id hashes the run, the
+    # typed values and its occurrence among identical records of that run, so
+    # even exact repeats get distinct ids and a recomputed task reproduces them.
+    # Only these records are windowed, partitioned by run and content.
+    identity = ["batch_id", *FACT_VALUE_COLUMNS]
+    occurrence = F.row_number().over(Window.partitionBy(*identity).orderBy(*identity))
+    loose = batch.where(~complete_key()).withColumn("_occurrence", occurrence).select(
+        derived_id(F.lit("loose"), *[F.col(c) for c in identity], F.col("_occurrence")).alias("id"),
         *FACT_VALUE_COLUMNS,
         F.lit(None).cast("string").alias("status"),
         utc_wall_clock("started_at").alias("created_at"),
