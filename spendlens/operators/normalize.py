@@ -149,7 +149,7 @@ def violation_counts(typed: DataFrame, *, key_date: str = "date") -> DataFrame:
     return stacked.select("batch_id", "v.rule", "v.rows").where(F.col("rows") > 0)
 
 
-def run_verdicts(typed: DataFrame, *, null_safe: bool = False) -> DataFrame:
+def run_checks(typed: DataFrame, *, null_safe: bool = False) -> DataFrame:
     """Per run: records, invalid records, repeated keys and whether the run is accepted.
 
     A run is rejected when any record is invalid or when a key repeats. With

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.normalize import run_verdicts
+from spendlens.operators.normalize import run_checks
 
 OUTCOMES = ["loaded", "rejected", "failed", "empty"]
 
@@ -16,8 +16,8 @@ def sync_run_report(runs: DataFrame, typed: DataFrame, sizes: DataFrame) -> Data
     ``typed`` and ``sizes`` come from
     :func:`spendlens.sources.extracts.landed_extracts` over the same runs.
     """
-    verdicts = run_verdicts(typed).select("batch_id", "accepted")
-    joined = runs.select("batch_id", "landed_as").join(sizes, "batch_id", "left").join(verdicts, "batch_id", "left")
+    checks = run_checks(typed).select("batch_id", "accepted")
+    joined = runs.select("batch_id", "landed_as").join(sizes, "batch_id", "left").join(checks, "batch_id", "left")
     records = F.coalesce("records", F.lit(0).cast("long"))
     outcome = (
         F.when(F.coalesce("chain_failed", F.lit(False)), "failed")

@@ -2,7 +2,7 @@
 
 Applying runs one after another is equivalent to one set-based merge:
 
-* whether a run is accepted depends only on its own records, so verdicts are
+* whether a run is accepted depends only on its own records, so checks are
   computed for all runs at once;
 * for a key, the last accepted run (by ``started_at``, then ``batch_id``)
   supplies the overwritten columns, and the first one creates the row when the
@@ -112,11 +112,11 @@ def merge_runs(facts: DataFrame, batch: DataFrame, *, null_safe: bool = False) -
     return merged.unionByName(loose)
 
 
-def accepted_batch(typed: DataFrame, verdicts: DataFrame, runs: DataFrame) -> DataFrame:
+def accepted_batch(typed: DataFrame, checks: DataFrame, runs: DataFrame) -> DataFrame:
     """Records of accepted runs with their run's start time, ready for :func:`merge_runs`.
 
     The per-run side (accepted runs and their start) is one small table, joined
     by a size-checked broadcast so the records are never shuffled by run.
     """
-    ok_runs = verdicts.where("accepted").select("batch_id").join(runs.select("batch_id", "started_at"), "batch_id")
+    ok_runs = checks.where("accepted").select("batch_id").join(runs.select("batch_id", "started_at"), "batch_id")
     return typed.join(broadcast_if_small(ok_runs), "batch_id").select("batch_id", "started_at", *FACT_VALUE_COLUMNS)
