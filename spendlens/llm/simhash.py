@@ -179,21 +179,42 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
-    """(id, fingerprint long, component) per row: the smallest id reachable over near-duplicates.
+    """(id, key, fingerprint, group, component) per row of ``docs``.
 
-    Rows with equal fingerprints hang together, those without words included. A row with
-    a null id keeps its fingerprint and gets the smallest id of the others of its group,
-    null if there is none. Rows with the same id stay separate rows.
+    ``group`` is a fingerprint that stands for the group, ``component`` the smallest id in it.
+    Rows with equal fingerprints hang together, those without words included. A row with a
+    null id gets the smallest id of the others of its group, null if there is none. Rows with
+    the same id stay separate rows; ``key`` is a hash of id and text that equal rows share.
     """
-    prints = written(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text), shingle_words).alias("f")), "simhash")
+    prints = written(
+        docs.select(F.col(id_col).alias("id"), row_key(id_col, text).alias("key"), fingerprint(F.col(text), shingle_words).alias("f")),
+        "simhash",
+    )
     classes = prints.groupBy("f").agg(F.min("id").alias("first"))
     linked = connected_components(near_links(classes.select("f"), max_bits), "simhash")
     named = classes.join(linked.withColumnRenamed("node", "f"), "f", "left").select(
-        "f", "first", F.coalesce("component", "f").alias("root")
+        "f", "first", F.coalesce("component", "f").alias("group")
     )
-    groups = named.groupBy("root").agg(F.min("first").alias("component"))
-    of_print = named.join(groups, "root").select("f", "component")
-    return prints.join(of_print, "f").select("id", F.col("f").alias("fingerprint"), "component")
+    groups = named.groupBy("group").agg(F.min("first").alias("component"))
+    of_print = named.join(groups, "group").select("f", "group", "component")
+    return prints.join(of_print, "f").select("id", "key", F.col("f").alias("fingerprint"), "group", "component")
+
+
+def row_key(id_col: str, text: str) -> Column:
+    """128 bits of hash over id and text."""
+    return F.struct(*[F.xxhash64(F.lit(seed), id_col, text).alias(f"k{seed}") for seed in (1, 2)])
+
+
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` without near-duplicates: of each group the row with the smallest id stays (null ids last).
+
+    Of equal ids the smallest key decides, and of equal rows one stays.
+    """
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")
+    kept = near_duplicates(docs, id_col, text).groupBy("group").agg(F.min(order).alias("kept"))
+    kept = kept.select(F.col("kept.key.k1").alias("_k1"), F.col("kept.key.k2").alias("_k2"))
+    keyed = docs.withColumns({"_k1": row_key(id_col, text)["k1"], "_k2": row_key(id_col, text)["k2"]})
+    return keyed.join(kept, ["_k1", "_k2"], "left_semi").dropDuplicates(["_k1", "_k2"]).drop("_k1", "_k2")
 
 
 def document_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
