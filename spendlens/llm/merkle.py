@@ -126,7 +126,7 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; null texts are empty."""
 
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_of(t or b"") for t in texts.to_pylist()], pa.string())
+        return pa.array([fingerprint_of(t.as_py() or b"") for t in texts], pa.string())
 
     compute.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(compute, "string")(text.cast("binary"))

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.anchors import MIX, find_segments, in_bitmap, mix, parts, repeated_anchors
+from spendlens.llm.batches import by_text_size
 from spendlens.llm.fm_index import repeated_windows
 
 WINDOW = 50
@@ -122,7 +123,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """(id, text_hash, spans) of documents(id long, text_hash, text binary): word ranges that earlier documents have."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches, 0):
             found = [p[5] for p in _passages([t or b"" for t in batch.column(0).to_pylist()])]
             hashes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["hash", "n"])
@@ -132,7 +133,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     names = ["anchor", "id", "text_hash", "first", "passage"]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches, 2):
             texts = [t or b"" for t in batch.column(2).to_pylist()]
             for text, first, begin, end, data, hashes in _passages(texts):
                 keep = in_bitmap(bitmap.value, hashes)

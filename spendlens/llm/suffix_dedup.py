@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.anchors import find_segments, in_bitmap, mix, parts, repeated_anchors
+from spendlens.llm.batches import by_text_size
 
 MIN_BYTES = 200
 GRAM_BYTES = 32
@@ -160,7 +161,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spark, id_type = docs.sparkSession, docs.schema["id"].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_text_size(batches, 0):
             found = [run[4] for run in _runs([t or b"" for t in batch.column(0).to_pylist()], None)]
             hashes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["hash", "n"])
@@ -170,7 +171,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per bucket: a front-coded run of suffixes, and where each comes from."""
-        for batch in batches:
+        for batch in by_text_size(batches, 2):
             texts = [t or b"" for t in batch.column(2).to_pylist()]
             rows: dict[int, list[tuple[bytes, bytes, int, int]]] = {}
             for run in _runs(texts, bitmap.value):
