@@ -5,8 +5,8 @@ Frequent ids get short codes. Code lengths come from the counts of all ids and a
 is a folder with three Parquet tables:
 
 * ``codes`` (token, bits): the code lengths, from which the canonical codes follow;
-* ``blocks``: whole documents in ascending id order, encoded end to end. A block can be
-  read without any other. Its ``checkpoints`` say at which bit every
+* ``blocks``: whole documents in ascending id order, encoded end to end, and how many ids
+  of the part lie before them (``first``). A block can be read without any other. Its ``checkpoints`` say at which bit every
   ``CHECKPOINT_TOKENS``-th id begins, so a reader can start there, or decode all stretches
   side by side;
 * ``parts`` (part, first): how many ids lie before each part of the file.
@@ -138,34 +138,34 @@ def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text: str =
     bits = code_lengths(counts["n"].to_numpy(np.int64)) if len(token) else token
     spark.createDataFrame([*zip(token.tolist(), bits.tolist(), strict=True)], "token long, bits long").coalesce(1).write.parquet(f"{path}/codes")
     book = spark.sparkContext.broadcast((token, bits))
-    names = ["part", "block", "ids", "sizes", "checkpoints", "data"]
+    names = ["part", "first", "ids", "sizes", "checkpoints", "data"]
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codebook, part, block = Codebook(*book.value), TaskContext.get().partitionId(), 0
+        codebook, part, first = Codebook(*book.value), TaskContext.get().partitionId(), 0
         ids: list[pa.Scalar] = []
         tokens: list[np.ndarray] = []
         size = 0
 
         def made() -> pa.RecordBatch:
             data, checkpoints = codebook.encode(np.concatenate(tokens))
-            rows = [[part], [block], [ids], [[len(t) for t in tokens]], [checkpoints.tolist()], [data]]
+            rows = [[part], [first], [ids], [[len(t) for t in tokens]], [checkpoints.tolist()], [data]]
             return pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, types, strict=True)], names=names)
 
         for batch in batches:
-            types = (pa.int32(), pa.int32(), pa.list_(batch.column(0).type), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
+            types = (pa.int32(), pa.int64(), pa.list_(batch.column(0).type), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
             for doc, own in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 ids.append(doc)
                 tokens.append(np.frombuffer(own, "<u4"))
                 size += len(tokens[-1])
                 if size >= BLOCK_TOKENS:
                     yield made()
-                    block, ids, tokens, size = block + 1, [], [], 0
+                    first, ids, tokens, size = first + size, [], [], 0
         if ids:
             yield made()
 
     ordered = encoded.repartitionByRange("id").sortWithinPartitions("id", "ids")
-    schema = f"part int, block int, ids array<{id_type}>, sizes array<long>, checkpoints array<long>, data binary"
+    schema = f"part int, first long, ids array<{id_type}>, sizes array<long>, checkpoints array<long>, data binary"
     ordered.mapInArrow(encode, schema).write.parquet(f"{path}/blocks")
     blocks = spark.read.schema(schema).parquet(f"{path}/blocks")
     sizes = blocks.groupBy("part").agg(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)).alias("n"))
@@ -179,13 +179,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     book = spark.sparkContext.broadcast((codes["token"].to_numpy(np.int64), codes["bits"].to_numpy(np.int64)))
     blocks = spark.read.parquet(f"{path}/blocks")
     id_type = blocks.schema["ids"].dataType.elementType.simpleString()
-    before = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b)
-    starts = (
-        blocks.select("part", "block", size.alias("n"))
-        .join(spark.read.parquet(f"{path}/parts"), "part")
-        .select("part", "block", (F.col("first") + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("start"))
-    )
+    parts = spark.read.parquet(f"{path}/parts").withColumnRenamed("first", "before")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codebook = Codebook(*book.value)
@@ -200,7 +194,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     [ids.values, pa.array(start.as_py() + ends - sizes), pa.array(own, pa.binary())], names=["id", "start", "ids"]
                 )
 
-    placed = blocks.join(starts, ["part", "block"]).select("ids", "sizes", "checkpoints", "data", "start")
+    start = (F.col("before") + F.col("first")).alias("start")
+    placed = blocks.join(F.broadcast(parts), "part").select("ids", "sizes", "checkpoints", "data", start)  # one row per part
     return placed.mapInArrow(decode, f"id {id_type}, start long, ids binary")
 
 
