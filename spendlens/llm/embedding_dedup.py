@@ -143,7 +143,7 @@ def near_duplicates(
     usable = (
         F.col("id").isNotNull() & v.isNotNull()
         & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(v, lambda x: x != 0)
-    )
+    )
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("v"))
     rows = written(rows.withColumn("usable", F.coalesce(usable, F.lit(False))), "embeddings")
     # One vector stands for all equal ones, under the smallest id; repeated ids are told apart by a number of their own.

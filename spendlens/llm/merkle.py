@@ -140,3 +140,23 @@ def likeness(a: Column, b: Column) -> Column:
 
     compute.__annotations__ = {"a": pa.Array, "b": pa.Array, "return": pa.Array}
     return F.arrow_udf(compute, "double")(a, b)
+
+
+def compare(text: Column, *others: Column) -> Column:
+    """A struct (prints, likeness): fingerprints of all texts, the first one first, and how like it is to each other one.
+
+    Everything is done in one pass over the texts, so tasks hold them once.
+    """
+
+    def compute(*texts: pa.Array) -> pa.Array:
+        prints, alike = [], []
+        for row in zip(*texts, strict=True):
+            own = [fingerprint_of(t.as_py() or b"") for t in row]
+            prints.append(own)
+            alike.append([likeness_of(own[0], other) for other in own[1:]])
+        return pa.StructArray.from_arrays(
+            [pa.array(prints, pa.list_(pa.string())), pa.array(alike, pa.list_(pa.float64()))], names=["prints", "likeness"]
+        )
+
+    compute.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(compute, "prints array<string>, likeness array<double>")(*(t.cast("binary") for t in (text, *others)))

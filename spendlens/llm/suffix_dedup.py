@@ -197,7 +197,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     run_schema = pa.schema([
         ("bucket", pa.int32()), ("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary())), ("before", pa.list_(pa.binary())),
         ("id", pa.list_(id_arrow)), ("text_hash", pa.list_(pa.int64())), ("anchor", pa.list_(pa.int64())),
-    ])
+    ])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, runs = None, []
