@@ -69,12 +69,12 @@ def _conversion_value(x: Column) -> Column:
 
 
 def _conversions_exact_sum(arr: Column) -> Column:
-    """Exact sum of element values; NULL elements and values count 0."""
+    """Exact sum of element values; NULL elements and values count 0. A sum too large to hold is NULL."""
     zero = F.lit(0).cast(_EXACT)
     return F.aggregate(
         arr,
         zero,
-        lambda acc, x: (acc + F.coalesce(_conversion_value(x), zero)).cast(_EXACT),
+        lambda acc, x: F.try_add(acc, F.coalesce(_conversion_value(x), zero)).try_cast(_EXACT),
     )
 
 

@@ -11,6 +11,7 @@ import datetime as dt
 import hashlib
 import json
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from spendlens.plans.refresh import create_rollups, refresh_rollups
 from spendlens.plans.store import Store
 from spendlens.session import checkpoint_root
 from spendlens.sources import api, snapshots
+from spendlens.sources.column_batches import unnest_columns
 from spendlens.sources.extracts import landed_extracts
 
 log = logging.getLogger("spendlens.jobs")
@@ -62,23 +64,24 @@ def backfill(
     """Load every backfill run's fixed range in run order without refreshing the rollups.
 
     Each run's raw extract is written as a JSON snapshot first and the load
-    reads the snapshot back, so what was loaded can be replayed. An absent
+    reads the snapshot back, so what was loaded can be replayed. Every call writes
+    to a new folder under ``snapshot_path``, with ``records`` and, for runs landed
+    as column batches, ``columns``; a stopped backfill is simply started again. An absent
     conversions list loads as NULL. A run whose since is after its until has an
     empty extract and changes nothing.
     """
     backfill_runs = runs.where(F.col("kind") == "backfill")
     valid_range = backfill_runs.where(F.col("since") <= F.col("until")).select("batch_id")
-    typed, sizes, wire = landed_extracts(backfill_runs, records, pages, batches, missing_conversions=None)
-    snapshots.write_snapshot(wire.join(valid_range, "batch_id", "left_semi"), f"{snapshot_path}/records")
-    replayed = snapshots.read_snapshot(store.spark, f"{snapshot_path}/records")
-    column_typed = typed.join(
-        wire.select("batch_id").distinct(), "batch_id", "left_anti"
-    )
-    typed = (
-        type_records(replayed, missing_conversions=None, keep=["batch_id"])
-        .unionByName(column_typed)
-        .join(valid_range, "batch_id", "left_semi")
-    )
+    _, sizes, wire = landed_extracts(backfill_runs, records, pages, batches, missing_conversions=None)
+    folder = f"{snapshot_path}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    snapshots.write_snapshot(wire.join(valid_range, "batch_id", "left_semi"), f"{folder}/records")
+    in_columns = backfill_runs.where(F.col("landed_as") == "columns").join(valid_range, "batch_id", "left_semi")
+    columns = unnest_columns(batches.join(in_columns.select("batch_id"), "batch_id", "left_semi"))
+    snapshots.write_snapshot(columns, f"{folder}/columns", fields=[c for c in columns.columns if c != "batch_id"])
+    replayed = store.spark.read.schema(columns.schema).json(f"{folder}/columns")
+    typed = type_records(
+        snapshots.read_snapshot(store.spark, f"{folder}/records"), missing_conversions=None, keep=["batch_id"]
+    ).unionByName(type_records(replayed, date_column="date", conversions="total", keep=["batch_id"]))
     sizes = sizes.join(valid_range.withColumn("in_range", F.lit(True)), "batch_id", "left").select(
         "batch_id",
         F.when(F.col("in_range"), F.col("records")).otherwise(F.lit(0).cast("long")).alias("records"),

@@ -40,8 +40,12 @@ def refresh_rollups(store: Store, names=None, builders=None) -> DataFrame:
     """
     names = list(names or rollups.ROLLUP_NAMES)
     builders = builders or {n: rollups.ROLLUPS[n]["from_campaign_day"] for n in names}
-    shared = _shared_aggregate(store)
     status = []
+    try:
+        shared = _shared_aggregate(store)
+    except Exception as exc:  # nothing can be derived; every old version stays current
+        log.error("failed to refresh the shared aggregate: %s", exc)
+        return store.spark.createDataFrame([(n, _stored_rows(store, n), "failed") for n in names], STATUS_SCHEMA)
     for name in names:
         try:
             path = store.write_rollup(name, builders[name](shared, ordered=False))
@@ -110,7 +114,7 @@ def refresh_touched(store: Store, before: DataFrame, after: DataFrame) -> DataFr
         store.write_rollup("campaign_day", rollups.campaign_day_rollup(store.facts()))
     touched = _touched_groups(before, after).checkpoint(eager=True)
     dates = touched.select("date").distinct()
-    fresh_cd = rollups.campaign_day_rollup(store.facts().join(dates, "date", "left_semi"))
+    fresh_cd = rollups.campaign_day_rollup(store.facts_on(dates))
     cd_path = store.write_rollup(
         "campaign_day", store.rollup("campaign_day").join(dates, "date", "left_anti").unionByName(fresh_cd)
     )

@@ -32,14 +32,7 @@ WIRE = T.StructType([
 # One API response page: the records plus the paging envelope.
 PAGE = T.StructType([
     T.StructField("data", T.ArrayType(WIRE)),
-    T.StructField("paging", T.StructType([
-        T.StructField("cursors", T.StructType([
-            T.StructField("before", S),
-            T.StructField("after", S),
-        ])),
-        T.StructField("next", S),
-    ])),
-    T.StructField("_corrupt_record", S),
+    T.StructField("paging", S),  # JSON text, read apart from the records
 ])
 
 # The 17 columns of a column batch, in the order the loader binds them.

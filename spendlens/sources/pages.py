@@ -19,23 +19,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from spendlens import schemas
 from spendlens.session import checkpoint_root
 
-# A JSON object key followed by a bare number token; the token gets quoted.
-_BARE_NUMBER = r'("[^"\\]*"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+# A JSON string, with the colon after it if it is a key, and the well-formed number that
+# follows, if one does. Every string is matched as a whole, so nothing inside one is changed.
+_STRING_AND_NUMBER = (
+    r'("(?:[^"\\]|\\.)*+"(?:\s*+:\s*+)?)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*[,}\]]))?'
+)
+# Stands for a quote around such a number; JSON allows it nowhere.
+_MARK = "\x01"
 
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
     """Add ``page`` (the parsed body) and ``usable`` (status 200, well-formed, has data)."""
-    quoted = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')
-    parsed = F.from_json(quoted, schemas.PAGE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    out = pages.withColumn("page", parsed)
+    marked = F.regexp_replace("body", _STRING_AND_NUMBER, f"$1{_MARK}$2{_MARK}")
+    quoted = F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+    # As the only element of an array, so that text after the body makes it malformed.
+    parsed = F.from_json(
+        F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(schemas.PAGE), {"allowSingleQuotes": "false"}
+    )
+    sound = (F.size(parsed) == 1) & ~F.contains("body", F.lit(_MARK))
+    out = pages.withColumn("page", F.when(sound, parsed[0]))
     usable = (
         (F.col("http_status") == 200)
         & F.col("page").isNotNull()
-        & F.col("page._corrupt_record").isNull()
         & F.col("page.data").isNotNull()
     )
     return out.withColumn("usable", F.coalesce(usable, F.lit(False)))
@@ -64,7 +74,7 @@ def _links(parsed: DataFrame) -> DataFrame:
     """
     nodes = parsed.select(
         "batch_id", "page_id", "page_no", "request_url", "usable",
-        F.when(F.col("usable"), F.col("page.paging.next")).alias("next_url"),
+        F.when(F.col("usable"), F.get_json_object("page.paging", "$.next")).alias("next_url"),
         F.when(F.col("usable"), F.size("page.data")).otherwise(F.lit(0)).alias("records"),
     )
     targets = parsed.select(
