@@ -13,6 +13,7 @@ hashes differ.
 from __future__ import annotations
 
 from collections import Counter
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -103,23 +104,21 @@ def differing_of(a: str, b: str) -> list[tuple[int, int]]:
     if a[:ROOT_CHARS] == b[:ROOT_CHARS]:
         return []
     x, y, _ = _branches(a, b)
-    known = Counter(leaf for s, n in y.items() for leaf in _leaves(s) * n)
-    ranges, at = [], 0
+    own, other, at = [], [], 0  # leaves in differing branches, the first text's with their place
     for section in a.split("/")[1:]:
-        if x[section] <= 0:
+        if x[section] > 0:
+            x[section] -= 1
+            for leaf in _leaves(section):
+                own.append((leaf, at))
+                at += int(leaf[8:], 16)
+        else:
             at += _size(section)
-            continue
-        x[section] -= 1
-        for leaf in _leaves(section):
-            end = at + int(leaf[8:], 16)
-            if known[leaf] > 0:
-                known[leaf] -= 1
-            elif ranges and ranges[-1][1] == at:
-                ranges[-1] = (ranges[-1][0], end)
-            else:
-                ranges.append((at, end))
-            at = end
-    return ranges
+    for section in b.split("/")[1:]:
+        if y[section] > 0:
+            y[section] -= 1
+            other += _leaves(section)
+    changes = SequenceMatcher(None, [leaf for leaf, _ in own], other, autojunk=False).get_opcodes()
+    return [(own[i][1], own[j - 1][1] + int(own[j - 1][0][8:], 16)) for kind, i, j, *_ in changes if kind in ("replace", "delete")]
 
 
 def fingerprint(text: Column) -> Column:
