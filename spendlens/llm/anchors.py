@@ -26,7 +26,7 @@ PLACE_BITS = 24
 MIN_BITMAP_BITS, MAX_BITMAP_BITS = 16, 30
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Units hashed at once; longer texts are handled in overlapping parts.
-CHUNK_UNITS = 1 << 20
+CHUNK_UNITS = 1 << 18
 
 
 @dataclass(frozen=True)

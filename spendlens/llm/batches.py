@@ -8,15 +8,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES = 1 << 24
+TEXT_BYTES = 1 << 23
+
+
+def edges_by_size(texts: pa.Array, most: int = TEXT_BYTES) -> list[tuple[int, int]]:
+    """Ranges of rows whose texts add up to about ``most`` bytes; a longer text stands alone."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = np.cumsum(sizes) // most
+    edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(sizes)]
+    return [(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True) if b > a]
 
 
 def by_text_size(batches: Iterable[pa.RecordBatch], column: int, most: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches, cut where the texts of a column add up to ``most`` bytes; a longer text stands alone."""
+    """The batches, cut by the size of the texts in a column (see ``edges_by_size``)."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-        part = np.cumsum(sizes) // most
-        edges = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(sizes)]
-        for start, end in zip(edges[:-1], edges[1:], strict=True):
-            if end > start:
-                yield batch.slice(start, end - start)
+        for start, end in edges_by_size(batch.column(column), most):
+            yield batch.slice(start, end - start)
+
+
+def each(values: pa.Array) -> Iterator:
+    """Python values one at a time, where a list of all would hold every text twice."""
+    return (value.as_py() for value in values)

@@ -21,7 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Words whose ids a worker remembers; beyond it, it starts over.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 # Split pattern of word tokenizers that drop white space.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The same for lower-case text of ASCII and precomposed Latin-1 letters.

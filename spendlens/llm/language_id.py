@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.batches import by_text_size, edges_by_size
+
 UNKNOWN = "und"
 ALPHABET = 64
 OTHER_SYMBOLS = ALPHABET - 27
@@ -38,7 +40,7 @@ SCORED_LETTERS = 60
 # and those of letters drawn at random (1).
 REJECT_AT = 0.5
 # Bytes of text handled at once; keeps the arrays in the processor's cache.
-CHUNK_CHARS = 1 << 19
+CHUNK_CHARS = 1 << 18
 
 
 @lru_cache(maxsize=1)
@@ -90,7 +92,7 @@ def count_ngrams(texts: DataFrame, text: Column, lang: Column, order: int = ORDE
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in by_text_size(batches, 0):
             langs = np.array(batch.column(1).to_pylist(), dtype=object)
             values = batch.column(0).to_pylist()
             for start, end in _chunks(values):
@@ -185,11 +187,10 @@ def detect(spark: SparkSession, models: LanguageModels, text: Column) -> Column:
         own = sent.value
         if not unpacked and own.langs:
             unpacked.append(own.lookup(np.arange(ALPHABET**own.order)))
-        values = texts.to_pylist()
-        lang, score, bits = [UNKNOWN] * len(values), np.zeros(len(values)), np.full(len(values), np.nan)
-        rejected = np.ones(len(values), bool)
-        for start, end in _chunks(values) if own.langs else ():
-            codes, counts = _ngrams([t or "" for t in values[start:end]], own.order)
+        lang, score, bits = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
+        rejected = np.ones(len(texts), bool)
+        for start, end in edges_by_size(texts, CHUNK_CHARS) if own.langs else ():
+            codes, counts = _ngrams([t or "" for t in texts[start:end].to_pylist()], own.order)
             rows = np.flatnonzero(counts)
             if not len(rows):
                 continue

@@ -22,6 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spendlens.llm.anchors import gram_hashes, mix
+from spendlens.llm.batches import each
 
 LEAF_BITS = 5  # leaves are 2 ** LEAF_BITS bytes long on average
 CONTEXT = 4
@@ -125,7 +126,7 @@ def fingerprint(text: Column) -> Column:
     """The fingerprint of a text; null texts are empty."""
 
     def compute(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint_of(t.as_py() or b"") for t in texts], pa.string())
+        return pa.array([fingerprint_of(t or b"") for t in each(texts)], pa.string())
 
     compute.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     return F.arrow_udf(compute, "string")(text.cast("binary"))

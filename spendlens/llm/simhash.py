@@ -28,6 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.llm.batches import each
 from spendlens.llm.components import connected_components, local_roots, written
 
 SHINGLE_WORDS = 4
@@ -68,7 +69,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS, seed: int = SE
     """
 
     def compute(texts: pa.Array) -> pa.Array:
-        found = np.array([_fingerprint(t, shingle_words, seed) for t in texts.to_pylist()], dtype=np.uint64)
+        found = np.array([_fingerprint(t, shingle_words, seed) for t in each(texts)], dtype=np.uint64)
         return pa.array(found.view(np.int64))
 
     compute.__annotations__ = {"texts": pa.Array, "return": pa.Array}

@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.anchors import MIX, find_segments, in_bitmap, mix, parts, repeated_anchors
-from spendlens.llm.batches import by_text_size
+from spendlens.llm.batches import by_text_size, each
 from spendlens.llm.fm_index import repeated_windows
 
 WINDOW = 50
 GRAM_WORDS = 8
 # Words in one index; a shard has more only if one anchor does.
 INDEXED_WORDS = 1 << 18
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 NO_ID = np.iinfo(np.int64).max
 _CODES = mix(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -173,7 +173,7 @@ def cut_words(text: Column, spans: Column) -> Column:
 
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
-        for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+        for text, own in zip(each(texts), each(spans), strict=True):
             words, kept, at = (text or b"").split(), [], 0
             for low, high in sorted((s["from"], s["to"]) for s in own or ()):
                 kept += words[at:low]

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.anchors import find_segments, in_bitmap, mix, parts, repeated_anchors
-from spendlens.llm.batches import by_text_size
+from spendlens.llm.batches import by_text_size, each
 
 MIN_BYTES = 200
 GRAM_BYTES = 32
@@ -264,7 +264,7 @@ def cut(text: Column, spans: Column) -> Column:
 
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
         rows = []
-        for text, own in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
+        for text, own in zip(each(texts), each(spans), strict=True):
             text, kept, at, runs = text or b"", [], 0, 0
             end = -1
             for span in sorted((s["from"], s["to"]) for s in own or ()):

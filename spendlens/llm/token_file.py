@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendlens.llm.batches import each
 from spendlens.llm.components import written
 from spendlens.llm.encoding import encoder, read_tokenizer
 from spendlens.session import new_work_dir
@@ -117,7 +118,7 @@ def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text: str =
     end = np.array([end_id], "<u4").tobytes()
 
     def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([ids + end for ids in encoder(tokenizer_json.value)(texts.to_pylist())], pa.binary())
+        return pa.array([ids + end for ids in encoder(tokenizer_json.value)(each(texts))], pa.binary())
 
     tokens.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     encoded = docs.select(F.col(id_col).alias("id"), F.arrow_udf(tokens, "binary")(F.col(text).cast("binary")).alias("ids"))
