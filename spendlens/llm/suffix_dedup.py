@@ -36,7 +36,7 @@ from spendlens.llm.batches import by_text_size, each
 MIN_BYTES = 200
 GRAM_BYTES = 32
 # Suffixes that one bucket of the merge has on average.
-BUCKET_SUFFIXES = 20_000
+BUCKET_SUFFIXES = 8_000
 MIN_BUCKETS = 64
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
@@ -202,12 +202,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, runs = None, []
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["bucket"] != bucket and runs:
+            for i in range(batch.num_rows):  # one bucket's runs at a time, not the batch's
+                own = batch.column(0)[i].as_py()
+                if own != bucket and runs:
                     yield from merged(runs)
                     runs = []
-                bucket = row["bucket"]
-                runs.append(row)
+                bucket = own
+                runs.append({name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns, strict=True)})
         if runs:
             yield from merged(runs)
 
