@@ -16,6 +16,8 @@ get a backslash after their first character (one more if they have some already)
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,20 +53,23 @@ def best_paths(messages: DataFrame) -> DataFrame:
     jump = nodes.join(known, ["tree", "parent"], "left").select(
         "tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth"), "score"
     )
-    jumps = [written(jump, "chat")]
+    jumps = [written(jump.withColumn("new", F.lit(True)), "chat")]
     longest = jumps[0].count()
-    while 1 << (len(jumps) - 1) < max(longest, 1) and not jumps[-1].where("up is not null").isEmpty():
+    # Trees leave as soon as all their messages have found the root, so a long one doesn't keep the others at work.
+    while 1 << (len(jumps) - 1) < longest and not jumps[-1].where("up is not null").isEmpty():
+        seeking = jumps[-1].where("up is not null")
         above = jumps[-1].select("tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"), F.col("score").alias("gain"))
-        doubled = jumps[-1].join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("next").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), (F.col("score") + F.coalesce("gain", F.lit(0.0))).alias("score")
+        doubled = seeking.join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("next").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("score") + F.col("gain")).alias("score"), F.lit(True).alias("new")
         )
-        jumps.append(written(doubled, "chat"))
-    rooted = jumps[-1].where("up is null")
+        there = jumps[-1].where("up is null").withColumn("new", F.lit(False)).join(seeking.select("tree").distinct(), "tree", "left_semi")
+        jumps.append(written(doubled.union(there), "chat"))
+    rooted = reduce(DataFrame.union, (jump.where("up is null and new") for jump in jumps)).drop("new")
     leaves = rooted.join(nodes.select("tree", F.col("parent").alias("node")).where("node is not null"), keys, "left_anti")
     path = leaves.groupBy("tree").agg(F.min(F.struct((-F.col("score")).alias("cost"), "node")).alias("best")).select("tree", "best.node")
     # From the leaf up: whoever is on the path brings in the one above it, at every distance.
     for jump in reversed(jumps[:-1]):
-        path = path.join(jump.select("tree", "node", "up"), keys).select("tree", F.explode(F.array_compact(F.array("node", "up"))).alias("node")).distinct()
+        path = path.join(jump.where("up is not null").select("tree", "node", "up"), keys, "left").select("tree", F.explode(F.array_compact(F.array("node", "up"))).alias("node"))
     places = path.join(rooted, keys).select(F.col("tree").alias("_tree"), "node", F.col("depth").alias("position"))
     return messages.withColumn("_tree", F.to_json(F.struct("tree"))).join(places, ["_tree", "node"]).drop("_tree")
 

@@ -178,3 +178,27 @@ def test_pipeline_stages_on_odd_and_empty_documents(spark):
             assert name == "packing" or frame.columns == columns
             if name == "near-duplicates" and some:
                 assert sorted(r.doc_id for r in frame.collect()) == [*range(40)]
+
+
+def test_best_paths_of_trees_of_all_depths(spark):
+    # Made-up trees: chains of 1 to 40 messages, each with a side branch of one message halfway.
+    rows = []
+    for tree in range(1, 41):
+        rows += [(tree, n, n - 1 if n else None, 1.0) for n in range(tree)]
+        rows.append((tree, 1000, tree // 2, 0.5))
+    rows += [(99, 1, 2, 1.0), (99, 2, 1, 1.0)]  # answer each other
+    found = chat.best_paths(spark.createDataFrame(rows, "tree int, node int, parent int, score double"))
+    paths = {}
+    for row in found.orderBy("tree", "position").collect():
+        paths.setdefault(row["tree"], []).append((row["node"], row["position"]))
+    expected = {}
+    for tree in range(1, 41):
+        main, side = list(range(tree)), [*range(tree // 2 + 1), 1000]
+        if tree // 2 == tree - 1:  # the side branch answers the last message
+            nodes = [*main, 1000]
+        elif tree == 1:
+            nodes = [0, 1000]
+        else:
+            nodes = main if len(main) >= len(side) - 0.5 else side
+        expected[tree] = [(node, i) for i, node in enumerate(nodes)]
+    assert paths == expected
