@@ -7,8 +7,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 TEXT_BYTES = 1 << 23
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about ``TEXT_BYTES`` at a time; a session's own setting stays.
+
+    By default a batch is 10,000 rows, which executors hold on both sides.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(TEXT_BYTES))
 
 
 def edges_by_size(texts: pa.Array, most: int = TEXT_BYTES) -> list[tuple[int, int]]:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.batches import by_text_size, edges_by_size
+from spendlens.llm.batches import bound_batches, by_text_size, edges_by_size
 
 UNKNOWN = "und"
 ALPHABET = 64
@@ -220,6 +220,7 @@ def identify(docs: DataFrame, labelled: Column, text: str = "text", lang: str =
     and whose language isn't null. Every other column stays; one with the name of a
     result is replaced.
     """
+    bound_batches(docs.sparkSession)
     models = fit(docs.where(F.coalesce(labelled, F.lit(False))), F.col(text), F.col(lang))
     out = docs.withColumn(f"{prefix}found", detect(docs.sparkSession, models, F.col(text)))
     results = {"pred": "lang", "score": "score", "bits": "bits", "rejected": "rejected"}

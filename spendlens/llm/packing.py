@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spendlens.llm.batches import bound_batches
 from spendlens.llm.components import written
 from spendlens.llm.encoding import encoder, read_tokenizer
 
@@ -110,6 +111,7 @@ def cut_pieces(
     the end id. ``rank`` counts pieces of equal length within the task that made them; the
     result is written, so these numbers stay as they are when executors are lost.
     """
+    bound_batches(docs.sparkSession)
     tokenizer_json = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
     end = np.array([end_id], "<u4").tobytes()
     id_type = docs.schema[id_col].dataType.simpleString()

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.batches import each
+from spendlens.llm.batches import bound_batches, each
 from spendlens.llm.components import connected_components, local_roots, written
 
 SHINGLE_WORDS = 4
@@ -187,6 +187,7 @@ def near_duplicates(
     null id gets the smallest id of the others of its group, null if there is none. Rows with
     the same id stay separate rows; ``key`` is a hash of id and text that equal rows share.
     """
+    bound_batches(docs.sparkSession)
     prints = written(
         docs.select(F.col(id_col).alias("id"), row_key(id_col, text).alias("key"), fingerprint(F.col(text), shingle_words).alias("f")),
         "simhash",

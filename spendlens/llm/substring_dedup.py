@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.anchors import MIX, find_segments, in_bitmap, mix, parts, repeated_anchors
-from spendlens.llm.batches import by_text_size, each
+from spendlens.llm.batches import bound_batches, by_text_size, each
 from spendlens.llm.fm_index import repeated_windows
 
 WINDOW = 50
@@ -196,6 +196,7 @@ def without_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text: str
     take words from each other. Null texts have no words. All other columns stay; a column
     named ``cut`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     keyed = docs.withColumns({"_id": F.col(id_col).cast("long"), "_hash": F.xxhash64(F.col(text))})
     spans = repeated_passages(keyed.select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"), F.col(text).cast("binary").alias("text")))
     same = F.col("_id").eqNullSafe(spans["id"]) & (F.col("_hash") == spans["text_hash"])

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.llm.anchors import find_segments, in_bitmap, mix, parts, repeated_anchors
-from spendlens.llm.batches import by_text_size, each
+from spendlens.llm.batches import bound_batches, by_text_size, each
 
 MIN_BYTES = 200
 GRAM_BYTES = 32
@@ -289,6 +289,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     Null texts are empty. Rows with the same id and text are repeats of each other. All other
     columns stay; a column named ``cut`` is replaced.
     """
+    bound_batches(docs.sparkSession)
     keyed = docs.withColumns({"_id": F.col(id_col), "_hash": F.xxhash64(F.col(text))})
     spans = repeated_spans(keyed.select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"), F.col(text).cast("binary").alias("text")))
     same = F.col("_id").eqNullSafe(spans["id"]) & (F.col("_hash") == spans["text_hash"])

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.batches import each
+from spendlens.llm.batches import bound_batches, each
 from spendlens.llm.components import written
 from spendlens.llm.encoding import encoder, read_tokenizer
 from spendlens.session import new_work_dir
@@ -113,6 +113,7 @@ def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text: str =
     Null texts are empty. Documents are in ascending id order, null ids first; repeated ids
     stay separate documents.
     """
+    bound_batches(docs.sparkSession)
     spark = docs.sparkSession
     tokenizer_json = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
     end = np.array([end_id], "<u4").tobytes()
