@@ -82,3 +82,18 @@ def lookback_windows(runs: DataFrame, default_days: int = DEFAULT_LOOKBACK) -> D
     return read.groupBy("account_id", "date").agg(
         F.count("*").alias("reads"), F.min("as_of").alias("first_read"), F.max("as_of").alias("last_read")
     )
+
+
+def account_daily_rollup(facts: DataFrame, runs: DataFrame, reported: DataFrame) -> DataFrame:
+    """Daily sums and ratios per ad account.
+
+    ``reported`` has a row (batch_id, campaign_id) for each time a run reported a campaign. A
+    campaign belongs to the account of the latest run that did, whatever became of the run;
+    facts of campaigns that no run reported have a NULL account.
+    """
+    latest = F.max_by("account_id", F.struct("started_at", "batch_id"))
+    pairs = reported.where("campaign_id is not null").select("batch_id", "campaign_id").distinct()
+    owners = pairs.join(runs, "batch_id").groupBy("campaign_id").agg(latest.alias("account_id"))
+    daily = facts.groupBy("campaign_id", "date").agg(*measure_sums())
+    sums = daily.join(owners, "campaign_id", "left").groupBy("account_id", "date").agg(*measure_sums())
+    return sums.select("account_id", "date", "spend", "impressions", "clicks", "conversions", *ratios())

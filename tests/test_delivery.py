@@ -66,3 +66,16 @@ def test_lookback_windows_count_reads(spark):
     )
     got = {(r.date - day).days: (r.reads, (r.first_read - day).days, (r.last_read - day).days) for r in delivery.lookback_windows(runs).collect()}
     assert got == {-2: (1, 1, 1), -1: (2, 0, 1), 0: (3, 0, 1), 1: (1, 1, 1)}
+
+
+def test_accounts_own_the_campaigns_their_latest_run_reported(spark):
+    facts = _facts(spark, [
+        ("c", "s", "a1", "O", MONDAY, "1.00", 100, 2, 1),
+        ("c", "s", "a1", "O", MONDAY, "1.00", 100, 2, 1),
+        ("d", "s", "a2", "O", MONDAY, None, 50, None, None),
+        ("e", "s", "a3", "O", MONDAY, "4.00", 10, 1, 0),
+    ])
+    runs = spark.createDataFrame([(1, "x", 5), (2, "y", 5), (3, "x", 4)], "batch_id long, account_id string, started_at int")
+    reported = spark.createDataFrame([(1, "c"), (2, "c"), (3, "c"), (3, "d"), (3, None)], "batch_id long, campaign_id string")
+    got = {r.account_id: tuple(r)[2:6] for r in delivery.account_daily_rollup(facts, runs, reported).collect()}
+    assert got == {"y": (Decimal("2.00"), 200, 4, 2), "x": (None, 50, None, None), None: (Decimal("4.00"), 10, 1, 0)}
