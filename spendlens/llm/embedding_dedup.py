@@ -1,12 +1,10 @@
-"""Near-duplicate embeddings by sorted projection passes.
+"""Near-duplicate embeddings by comparing every pair of distinct vectors.
 
-Each pass hashes a vector to the signs of its products with random directions, sorts all
-vectors by these bits and compares each with its next ``WINDOW`` neighbours. Directions are
-fresh in each pass, so vectors that a bit splits in one pass stand together in another.
-Only pairs that reach ``MIN_COSINE`` count, and their unions over all passes are the groups.
-
-Within a group the links of each vector are then counted exactly, block against block, so a
-group may be larger than any window. Equal vectors are handled once, with their number.
+Equal vectors are handled once, with their number. The others are dealt into blocks, and each
+pair of blocks is one piece of work: products in single precision rule out almost all pairs,
+with room for their rounding, and the rest are decided in double precision. So no near pair is
+missed, whatever the number of vectors or the directions they share. The number of products
+grows with the square of the number of distinct vectors.
 """
 
 from __future__ import annotations
@@ -21,13 +19,15 @@ from pyspark.sql import functions as F
 from spendlens.llm.components import connected_components, local_roots, written
 
 MIN_COSINE = 0.95
-PASSES = 16
-WINDOW = 40
-BITS = 64
-SEED = 11
-# Rows compared at once with their neighbours, and rows in a block of a group.
-ROWS_AT_ONCE = 8192
-BLOCK_ROWS = 4096
+# A block has at most so many rows and numbers; a task holds two blocks.
+BLOCK_ROWS = 65_536
+BLOCK_VALUES = 1 << 22
+# Small inputs are cut into blocks of so many rows, up to this number of blocks, to keep all cores busy.
+SMALL_BLOCK_ROWS = 4096
+SMALL_BLOCKS = 8
+# Rows of either block that are multiplied at once, and links that are gathered before they are joined.
+TILE_ROWS = 1024
+LINKS_AT_ONCE = 1 << 20
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -39,99 +39,81 @@ def _unit(column: pa.Array) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def sort_keys(vectors: np.ndarray, number: int, seed: int = SEED) -> np.ndarray:
-    """The random bits of a pass, as signed integers in lexicographic order of the bits."""
-    directions = np.random.default_rng((seed, number)).standard_normal((vectors.shape[1], BITS))
-    bits = np.packbits(vectors @ directions > 0, axis=1).view(">u8").ravel().astype(np.uint64)
-    return (bits ^ np.uint64(1 << 63)).view(np.int64)
-
-
-def near_pairs(vectors: DataFrame, passes: int = PASSES, window: int = WINDOW, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """Links (a, b) between vectors(id, v) that some pass brings together; those that others imply are left out."""
-    v_type = vectors.schema["v"].dataType.simpleString()
+def _near_in_cell(units: np.ndarray, copies: np.ndarray, split: int, same: bool, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the copies of near rows and the first row that links lead to.
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            units = _unit(batch.column(1))
-            for number in range(passes):
-                keys = pa.array(sort_keys(units, number))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(units), number, np.int32)), keys, *batch.columns], names=["pass", "key", "id", "v"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, units = np.zeros(0, np.int64), np.zeros((0, 0))
-        for batch in batches:
-            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                new = _unit(part.column(1))
-                width = max(units.shape[1], new.shape[1])
-                units = np.concatenate([np.pad(u, ((0, 0), (0, width - u.shape[1]))) for u in (units[-window:], new)])
-                ids = np.concatenate((ids[-window:], part.column(0).to_numpy()))
-                pairs = [(np.flatnonzero(np.einsum("ij,ij->i", units[:-k], units[k:]) >= min_cosine), k) for k in range(1, min(window, len(ids) - 1) + 1)]
-                a = np.concatenate([np.zeros(0, np.int64), *(at for at, _ in pairs)])
-                b = np.concatenate([np.zeros(0, np.int64), *(at + k for at, k in pairs)])
-                roots = local_roots(len(ids), a, b)
-                hung = np.flatnonzero(roots != np.arange(len(ids)))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[hung]), pa.array(ids[roots[hung]])], names=["a", "b"])
-
-    keyed = vectors.select("id", "v").mapInArrow(hashed, f"pass int, key long, id long, v {v_type}")
-    ordered = keyed.repartitionByRange("pass", "key").sortWithinPartitions("pass", "key").select("id", "v")
-    return ordered.mapInArrow(compare, "a long, b long").where("a != b").distinct()
-
-
-def count_links(grouped: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """(id, links): how many copies of other vectors of its group each of grouped(component, id, copies, v) is near to.
-
-    Large groups are cut into blocks; each pair of blocks is one piece of work.
+    Rows before ``split`` are compared with those from it on, or with each other if ``same``.
+    """
+    single = units.astype(np.float32)
+    least = min_cosine - (units.shape[1] + 4) * 2.0**-23  # more than single precision can be off
+    links, roots = np.zeros(len(units), np.int64), np.arange(len(units))
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    for i in range(0, split, TILE_ROWS):
+        left = single[i : min(i + TILE_ROWS, split)]
+        for j in range(i if same else split, len(units), TILE_ROWS):
+            products = left @ single[j : j + TILE_ROWS].T
+            if products.max() < least:
+                continue
+            maybe = products >= least
+            a, b = i + np.flatnonzero(maybe.any(axis=1)), j + np.flatnonzero(maybe.any(axis=0))
+            near = units[a] @ units[b].T >= min_cosine
+            if i == j:
+                near &= a[:, None] < b
+            links[a] += near @ copies[b]
+            links[b] += copies[a] @ near
+            x, y = np.nonzero(near & (roots[a][:, None] != roots[b]))
+            found.append((a[x], b[y]))
+            if sum(len(x) for x, _ in found) >= LINKS_AT_ONCE:
+                roots = local_roots(len(units), *map(np.concatenate, zip(*found, strict=True)), roots)
+                found = []
+    if found:
+        roots = local_roots(len(units), *map(np.concatenate, zip(*found, strict=True)), roots)
+    return links, roots
+
+
+def near_links(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """(id, root, links) for vectors(id, copies, v), one row per pair of blocks in which a vector has near ones.
+
+    ``links`` counts the copies of those near ones, ``root`` is a vector that links lead to.
     """
-    sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    count, width = vectors.agg(F.count("*"), F.max(F.size("v"))).first()
+    rows = max(1, min(BLOCK_ROWS, BLOCK_VALUES // (width or 1)))
+    blocks = max(1, -(-count // rows), min(SMALL_BLOCKS, count // SMALL_BLOCK_ROWS))
     cells = (
-        grouped.join(sizes, "component")
-        .withColumn("own", own)
-        .withColumn("other", other)
-        .select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "copies", "v")
+        vectors.withColumn("own", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .select(F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "id", "copies", "v")
     )
-    v_type = grouped.schema["v"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, rows = None, []
+        cell, parts = None, []
         for batch in batches:
-            keys = np.column_stack([batch.column(i).to_numpy() for i in range(3)])
+            keys = np.column_stack([batch.column(i).to_numpy() for i in range(2)])
             edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
             for low, high in zip(edges[:-1], edges[1:], strict=True):
-                if rows and (keys[low] != cell).any():
-                    yield counted(rows)
-                    rows = []
+                if low == high:
+                    continue
+                if parts and (keys[low] != cell).any():
+                    yield compared(parts)
+                    parts = []
                 cell = keys[low]
-                rows.append(batch.slice(low, high - low))
-        if rows:
-            yield counted(rows)
-
-    def counted(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(rows).combine_chunks()
-        x, y, own, ids, copies = (table.column(i).to_numpy() for i in range(1, 6))
-        units, links = _unit(table.column(6).chunk(0)), np.zeros(len(ids), np.int64)
-        left = np.flatnonzero(own == x)
-        right = np.flatnonzero(own == y)
-        for start in range(0, len(left), 1024):
-            part = left[start : start + 1024]
-            near = units[part] @ units[right].T >= min_cosine
-            near[part[:, None] == right] = False
-            links[part] += near @ copies[right]
-            if x[0] != y[0]:
-                links[right] += copies[part] @ near
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links)], names=["id", "links"])
-
-    dealt = cells.repartition("component", "x", "y").sortWithinPartitions("component", "x", "y")
-    schema = f"component long, x int, y int, own int, id long, copies long, v {v_type}"
-    assert dealt.columns == [c.split()[0] for c in schema.split(", ")]
-    return dealt.mapInArrow(compare, "id long, links long").groupBy("id").agg(F.sum("links").alias("links"))
-
-
-def near_duplicates(
-    vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding", min_cosine: float = MIN_COSINE, passes: int = PASSES, window: int = WINDOW
-) -> DataFrame:
+                parts.append(batch.slice(low, high - low))
+        if parts:
+            yield compared(parts)
+
+    def compared(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts).combine_chunks()
+        x, y, own, ids, copies = (table.column(i).to_numpy() for i in range(5))
+        split = int(np.searchsorted(own, x[0], "right"))
+        links, roots = _near_in_cell(_unit(table.column(5).chunk(0)), copies, split, x[0] == y[0], min_cosine)
+        at = np.flatnonzero(links)
+        return pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[roots[at]]), pa.array(links[at])], names=["id", "root", "links"])
+
+    dealt = cells.repartition(blocks * (blocks + 1) // 2, "x", "y").sortWithinPartitions("x", "y", "own")
+    return dealt.mapInArrow(compare, "id long, root long, links long")
+
+
+def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding", min_cosine: float = MIN_COSINE) -> DataFrame:
     """(id, n_links, component, kept) per row, by cosine similarity in double precision.
 
     ``n_links`` counts other rows near to it, ``component`` is the smallest id reachable over
@@ -149,9 +131,9 @@ def near_duplicates(
     # One vector stands for all equal ones, under the smallest id; repeated ids are told apart by a number of their own.
     equal = rows.where("usable").groupBy("v").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     equal = written(equal.withColumn("id", F.monotonically_increasing_id()), "embeddings")
-    groups = connected_components(near_pairs(equal, passes, window, min_cosine), "embeddings")
-    grouped = equal.join(groups, equal["id"] == groups["node"]).select("component", "id", "copies", "v")
-    links = count_links(grouped, min_cosine)
+    near = written(near_links(equal, min_cosine), "embeddings")
+    groups = connected_components(near.select(F.col("id").alias("a"), F.col("root").alias("b")), "embeddings")
+    links = near.groupBy("id").agg(F.sum("links").alias("links"))
     smallest = (
         equal.join(groups, equal["id"] == groups["node"], "left")
         .select("id", "first", "copies", F.coalesce("component", "id").alias("group"))

@@ -139,3 +139,18 @@ def test_near_embeddings(spark, monkeypatch):
     got = [tuple(r)[:3] for r in embedding_dedup.near_duplicates(frame).collect()]
     assert sorted(map(str, got)) == sorted(map(str, expected))
     assert embedding_dedup.near_duplicates(frame.limit(0)).count() == 0
+
+
+def test_near_embeddings_among_many_that_share_a_direction(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 1500)  # several blocks of several tiles
+    # Made-up pairs at a cosine of about 0.97 among vectors whose mean cosine is about 0.86.
+    rng = np.random.default_rng(1)
+    ones = 2.5 + rng.standard_normal((4500, 64))
+    vectors = np.concatenate([ones, ones[:500] + 0.65 * rng.standard_normal((500, 64))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = units @ units.T >= 0.95
+    roots = local_roots(len(units), *np.nonzero(near))
+    assert 400 < np.triu(near, 1).sum() < 1000
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>").repartition(3)
+    got = sorted(tuple(r)[:3] for r in embedding_dedup.near_duplicates(frame).collect())
+    assert got == [(i, int(n) - 1, int(r)) for i, (n, r) in enumerate(zip(near.sum(axis=1), roots))]
