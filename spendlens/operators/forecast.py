@@ -1,11 +1,12 @@
 """Daily spend forecast per campaign, to pace budgets.
 
-For every campaign that spent within the trailing ``window`` days before the
-data ends, a least-squares line is fitted to its daily spend over those days
-(days without a row count as zero spend, from the campaign's first day in the
-window on) and extended ``horizon`` days past the end, floored at zero. The
-fit needs only five sums per campaign (n, sum x, sum y, sum xy, sum x^2), so it
-is one aggregation with map-side combining, whatever the campaign's size.
+For every campaign, a least-squares line is fitted to its daily spend over the
+trailing ``window`` days before the data ends (days without a row count as zero
+spend, from the campaign's first day in the window on) and extended ``horizon``
+days past the end, floored at zero. A campaign without a row in the window is
+forecast to spend nothing, with 0 fitted days. The fit needs only five sums per
+campaign (n, sum x, sum y, sum xy, sum x^2), so it is one aggregation with
+map-side combining, whatever the campaign's size.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ MONEY = T.DecimalType(22, 2)
 
 def spend_forecast(facts: DataFrame, window: int = 28, horizon: int = 14) -> DataFrame:
     """Columns: campaign_id, date, forecast_spend, trend_per_day, fitted_days."""
-    daily = facts.where(F.col("date").isNotNull()).groupBy("campaign_id", "date").agg(
+    daily = facts.groupBy("campaign_id", "date").agg(
         F.coalesce(F.sum("spend"), F.lit(0)).cast("double").alias("y")
     )
     # The last day of data is one scalar from an aggregate.
@@ -29,12 +30,13 @@ def spend_forecast(facts: DataFrame, window: int = 28, horizon: int = 14) -> Dat
             [], "campaign_id string, date date, forecast_spend decimal(22,2), trend_per_day double, fitted_days int"
         )
     end = F.lit(last_day)
-    recent = daily.where(F.col("date") > F.date_sub(end, window)).withColumn(
-        "x", F.datediff("date", end).cast("double")
+    # x is NULL outside the window, which leaves the day out of every sum.
+    days = daily.withColumn(
+        "x", F.when(F.col("date") > F.date_sub(end, window), F.datediff("date", end).cast("double"))
     )
-    per_campaign = recent.groupBy("campaign_id").agg(
+    per_campaign = days.groupBy("campaign_id").agg(
         F.min("x").alias("x0"),
-        F.sum("y").alias("sy"),
+        F.sum(F.when(F.col("x").isNotNull(), F.col("y"))).alias("sy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
     )
     # Days without a row inside [x0, 0] count as zero spend: n, sum x and sum x^2
@@ -48,9 +50,9 @@ def spend_forecast(facts: DataFrame, window: int = 28, horizon: int = 14) -> Dat
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
     model = fitted.select(
-        "campaign_id", "end", F.col("n").cast("int").alias("fitted_days"),
+        "campaign_id", "end", F.coalesce(F.col("n").cast("int"), F.lit(0)).alias("fitted_days"),
         slope.alias("b"),
-        ((F.col("sy") - slope * F.col("sx")) / F.col("n")).alias("a"),
+        F.coalesce((F.col("sy") - slope * F.col("sx")) / F.col("n"), F.lit(0.0)).alias("a"),
     )
     steps = model.select(
         "campaign_id", "end", "fitted_days", "a", "b",
