@@ -202,3 +202,18 @@ def test_best_paths_of_trees_of_all_depths(spark):
             nodes = main if len(main) >= len(side) - 0.5 else side
         expected[tree] = [(node, i) for i, node in enumerate(nodes)]
     assert paths == expected
+
+
+def test_every_chosen_path_becomes_a_conversation(spark):
+    # A made-up tree with the branches 1-2-4 (score 6), 1-2-5 (4) and 1-3 (3), and one with a single message.
+    rows = [(1, 1, None, 1.0), (1, 2, 1, 1.0), (1, 3, 1, 2.0), (1, 4, 2, 4.0), (1, 5, 2, 2.0), (2, 1, None, 3.5)]
+    trees = spark.createDataFrame([(*r, "user", f"m{r[1]}") for r in rows], "tree int, node int, parent int, score double, role string, text string")
+    first, second, third, other = (1, 4, "m1 m2 m4"), (1, 5, "m1 m2 m5"), (1, 3, "m1 m3"), (2, 1, "m1")
+    for choice, expected in (
+        ({}, [first, other]), ({"paths": 2}, [first, second, other]), ({"paths": None}, [first, second, third, other]),
+        ({"paths": None, "min_score": 4.0}, [first, second]), ({"min_score": 3.5}, [first, other]),
+    ):
+        texts = {}
+        for r in chat.read_turns(chat.format_turns(chat.best_paths(trees, **choice))).orderBy("position").collect():
+            texts.setdefault((r.tree, r.leaf), []).append(r.text)
+        assert sorted((*key, " ".join(t)) for key, t in texts.items()) == sorted(expected)
