@@ -1,7 +1,7 @@
 """An FM-index over word sequences: a wavelet tree of the Burrows-Wheeler transform.
 
 All queries step backwards together, a word per step, as arrays. ``repeated_windows`` finds
-which windows of a sequence occur in another sequence with a smaller owner.
+which windows of a sequence occur in one with a smaller owner.
 """
 
 from __future__ import annotations
@@ -76,16 +76,15 @@ class FMIndex:
         return out
 
 
-def repeated_windows(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owner: np.ndarray, window: int) -> np.ndarray:
-    """Marks where a window starts that also occurs in a sequence with a smaller owner.
+def repeated_windows(index: FMIndex, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, owner: np.ndarray, window: int) -> np.ndarray:
+    """Marks where a window starts that also occurs in an indexed sequence with an owner smaller than the one given.
 
-    Sequences lie in ``text`` from ``starts`` on, each followed by a 0. Each query matches
+    Sequences lie in ``text``, which ``index`` holds, from ``starts`` on. Each query matches
     backwards from the end of the window it looks at. Where the match breaks off, all windows
     over that place are settled. After a hit it tries several windows as one longer match,
     twice as many each time.
     """
     n = len(text)
-    index = FMIndex(text, np.repeat(owner, sizes + 1))
     marks = np.zeros(n + 1, np.int32)
     query = np.flatnonzero(sizes >= window)
     last = starts[query] + sizes[query] - window  # of the windows

@@ -6,7 +6,8 @@ in a document with a smaller id is removed; windows are judged on the input.
 Equal windows have equal anchors (see ``anchors``), so the text around each repeated anchor
 goes to the shard that owns it. A shard indexes its different passages in an FM-index and
 streams them through it by backward search, which reports where they match passages of
-earlier documents over at least a window. Equal passages are searched once.
+earlier documents over at least a window. Equal passages are indexed once and searched at
+most twice: for the first document that has them, and for all later ones.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.anchors import MIX, find_segments, in_bitmap, mix, parts, repeated_anchors
 from spendlens.llm.batches import bound_batches, by_text_size, each
-from spendlens.llm.fm_index import repeated_windows
+from spendlens.llm.fm_index import FMIndex, repeated_windows
 
 WINDOW = 50
 GRAM_WORDS = 8
@@ -89,34 +90,25 @@ def _matches(rows: list[tuple]) -> Iterator[tuple[int, int, int]]:
     same: dict[tuple[int, bytes], list[int]] = {}
     for i, row in enumerate(rows):
         same.setdefault((row[0], b" ".join(row[4].split())), []).append(i)
-    per_anchor: dict[int, int] = {}
-    for anchor, _ in same:
-        per_anchor[anchor] = per_anchor.get(anchor, 0) + 1
-    first_owner = {key: min(rows[i][1] for i in items) for key, items in same.items()}
-    sizes = {key: key[1].count(b" ") + 1 for key in same}
-    for key, items in same.items():
-        for i in items:
-            if rows[i][1] > first_owner[key]:
-                yield i, 0, sizes[key]
-    # What is left: the first document of each passage, against other passages of its anchor.
-    search = [key for key in same if per_anchor[key[0]] > 1]
-    if not search:
-        return
-    codes, _, _ = word_codes(b" ".join([key[1] for key in search]))
+    passages = list(same)
+    codes, _, _ = word_codes(b" ".join([words for _, words in passages]))
     _, symbols = np.unique(codes, return_inverse=True)
-    length = np.array([sizes[key] for key in search])
+    length = np.array([words.count(b" ") + 1 for _, words in passages])
     starts = np.cumsum(length + 1) - length - 1
-    text = np.zeros(len(symbols) + len(search), np.int64)
-    text[np.arange(len(symbols)) + np.repeat(np.arange(len(search)), length)] = symbols + 1
-    owners = np.array([first_owner[key] for key in search])
-    found = repeated_windows(text, starts, length, owners, WINDOW)
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], found, [False])).astype(np.int8)))
-    of = np.searchsorted(starts, edges[::2], side="right") - 1
-    for passage, low, high in zip(of.tolist(), (edges[::2] - starts[of]).tolist(), (edges[1::2] - starts[of]).tolist(), strict=True):
-        key = search[passage]
-        for i in same[key]:
-            if rows[i][1] == first_owner[key]:
-                yield i, low, high + WINDOW - 1
+    text = np.zeros(len(symbols) + len(passages), np.int64)
+    text[np.arange(len(symbols)) + np.repeat(np.arange(len(passages)), length)] = symbols + 1
+    first = np.array([min(rows[i][1] for i in items) for items in same.values()])
+    index = FMIndex(text, np.repeat(first, length + 1))
+    # All later copies of a passage find the same, so it is searched once for them and once for its first document.
+    later = np.array([min((rows[i][1] for i in items if rows[i][1] > own), default=own) for items, own in zip(same.values(), first.tolist(), strict=True)])
+    for asked, owner in ((np.arange(len(passages)), first), (np.flatnonzero(later > first), later)):
+        found = repeated_windows(index, text, starts[asked], length[asked], owner[asked], WINDOW)
+        edges = np.flatnonzero(np.diff(np.concatenate(([False], found, [False])).astype(np.int8)))
+        of = np.searchsorted(starts, edges[::2], side="right") - 1
+        for passage, low, high in zip(of.tolist(), (edges[::2] - starts[of]).tolist(), (edges[1::2] - starts[of]).tolist(), strict=True):
+            for i in same[passages[passage]]:
+                if (rows[i][1] > first[passage]) == (owner is later):
+                    yield i, low, high + WINDOW - 1
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:

@@ -82,6 +82,15 @@ def test_passages_of_earlier_documents_are_removed(spark):
     assert _sorted(got.collect()) == sorted(expected)
 
 
+def test_the_index_decides_about_whole_copies_too(monkeypatch):
+    # Made-up rows (anchor, id, text hash, first word, passage): two copies of one passage of 60 words.
+    passage = b" ".join(b"w%d" % i for i in range(60))
+    rows = [(7, 1, 0, 0, passage), (7, 2, 0, 0, passage), (7, 3, 0, 0, passage)]
+    assert sorted(substring_dedup._matches(rows)) == [(1, 0, 60), (2, 0, 60)]
+    monkeypatch.setattr(substring_dedup, "repeated_windows", lambda index, text, *_: np.zeros(len(text), bool))
+    assert not list(substring_dedup._matches(rows))
+
+
 def _simhash(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
