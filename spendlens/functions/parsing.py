@@ -63,7 +63,8 @@ def valid_date(c) -> Column:
     return c.isNull() | parse_date(c).isNotNull()
 
 
-def _conversion_value(x: Column) -> Column:
+def conversion_value(x: Column) -> Column:
+    """An action's value as an exact number; NULL if it is absent or not plain decimal text."""
     v = x["value"]
     return F.when(v.rlike(NUMBER_PATTERN), v.try_cast(_EXACT))
 
@@ -74,7 +75,7 @@ def _conversions_exact_sum(arr: Column) -> Column:
     return F.aggregate(
         arr,
         zero,
-        lambda acc, x: F.try_add(acc, F.coalesce(_conversion_value(x), zero)).try_cast(_EXACT),
+        lambda acc, x: F.try_add(acc, F.coalesce(conversion_value(x), zero)).try_cast(_EXACT),
     )
 
 
@@ -82,7 +83,7 @@ def _conversions_values_ok(arr: Column) -> Column:
     """True when every present value is plain decimal text that fits the sum."""
     return F.forall(
         arr,
-        lambda x: x.isNull() | x["value"].isNull() | _conversion_value(x).isNotNull(),
+        lambda x: x.isNull() | x["value"].isNull() | conversion_value(x).isNotNull(),
     )
 
 

@@ -67,9 +67,9 @@ def null_key_dedup(facts: DataFrame) -> DataFrame:
     loose = facts.where(F.col("adset_id").isNull() | F.col("ad_id").isNull())
     tight = facts.where(F.col("adset_id").isNotNull() & F.col("ad_id").isNotNull())
     latest = loose.groupBy(*KEY).agg(
-        F.max_by(F.struct(*FACT_COLUMNS), F.struct("created_at", "id")).alias("keep")
+        F.max_by(F.struct(*facts.columns), F.struct("created_at", "id")).alias("keep")
     ).select("keep.*")
-    return tight.select(*FACT_COLUMNS).unionByName(latest.select(*FACT_COLUMNS))
+    return tight.unionByName(latest)
 
 
 def campaign_date_gaps(facts: DataFrame) -> DataFrame:

@@ -1,12 +1,10 @@
-"""Daily spend forecast per campaign, to pace budgets.
+"""Daily spend forecast per campaign, and how campaigns stand against their monthly budgets.
 
-For every campaign, a least-squares line is fitted to its daily spend over the
-trailing ``window`` days before the data ends (days without a row count as zero
-spend, from the campaign's first day in the window on) and extended ``horizon``
-days past the end, floored at zero. A campaign without a row in the window is
-forecast to spend nothing, with 0 fitted days. The fit needs only five sums per
-campaign (n, sum x, sum y, sum xy, sum x^2), so it is one aggregation with
-map-side combining, whatever the campaign's size.
+A campaign's forecast is a weighted mean of its daily spend up to the last day of the data,
+in which each day weighs half as much as the one after it. Days without a row count as no
+spend, from the campaign's first day on. Spend moves in flights that start and stop, so recent
+days tell more than a longer mean or a trend. The mean needs one sum per campaign, which is
+combined inside each task before the shuffle, however large the campaign.
 """
 
 from __future__ import annotations
@@ -15,53 +13,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MONEY = T.DecimalType(22, 2)
+from spendlens.functions.metrics import ratio_hundredths
+from spendlens.schemas import SUM_MONEY
 
+# Older days would weigh less than a billionth.
+WINDOW = 28
 
-def spend_forecast(facts: DataFrame, window: int = 28, horizon: int = 14) -> DataFrame:
-    """Columns: campaign_id, date, forecast_spend, trend_per_day, fitted_days."""
-    daily = facts.groupBy("campaign_id", "date").agg(
-        F.coalesce(F.sum("spend"), F.lit(0)).cast("double").alias("y")
-    )
-    # The last day of data is one scalar from an aggregate.
-    last_day = facts.agg(F.max("date")).first()[0]
-    if last_day is None:
-        return facts.sparkSession.createDataFrame(
-            [], "campaign_id string, date date, forecast_spend decimal(22,2), trend_per_day double, fitted_days int"
-        )
-    end = F.lit(last_day)
-    # x is NULL outside the window, which leaves the day out of every sum.
-    days = daily.withColumn(
-        "x", F.when(F.col("date") > F.date_sub(end, window), F.datediff("date", end).cast("double"))
-    )
-    per_campaign = days.groupBy("campaign_id").agg(
-        F.min("x").alias("x0"),
-        F.sum(F.when(F.col("x").isNotNull(), F.col("y"))).alias("sy"),
-        F.sum(F.col("x") * F.col("y")).alias("sxy"),
-    )
-    # Days without a row inside [x0, 0] count as zero spend: n, sum x and sum x^2
-    # come from the closed form over that whole range.
-    n = (-F.col("x0") + 1)
-    sx = (F.col("x0") * n) / 2
-    sxx = (-F.col("x0")) * (-F.col("x0") + 1) * (-2 * F.col("x0") + 1) / 6
-    fitted = per_campaign.select(
-        "campaign_id", end.alias("end"), n.alias("n"), sx.alias("sx"), sxx.alias("sxx"), "sy", "sxy"
-    )
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    model = fitted.select(
-        "campaign_id", "end", F.coalesce(F.col("n").cast("int"), F.lit(0)).alias("fitted_days"),
-        slope.alias("b"),
-        F.coalesce((F.col("sy") - slope * F.col("sx")) / F.col("n"), F.lit(0.0)).alias("a"),
+
+def spend_forecast(facts: DataFrame, horizon: int = 14) -> DataFrame:
+    """Every campaign's expected spend on each of the ``horizon`` days after the data ends.
+
+    Columns: campaign_id, date, forecast_spend. A campaign that stopped long ago, or spent a
+    negative amount, is expected to spend nothing. Without facts there is no row.
+    """
+    end = F.lit(facts.agg(F.max("date")).first()[0]).cast("date")
+    age = F.datediff(end, "date")
+    spend = F.coalesce(F.col("spend"), F.lit(0)).cast("double")
+    sums = facts.groupBy("campaign_id").agg(
+        F.sum(F.when(age < WINDOW, spend * F.pow(F.lit(0.5), age)).otherwise(0.0)).alias("spend"), F.max(age).alias("oldest")
     )
-    steps = model.select(
-        "campaign_id", "end", "fitted_days", "a", "b",
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"),
+    # The weights of all days since the first add up to 2 - 2 ** -oldest.
+    weights = 2 - F.pow(F.lit(0.5), F.least("oldest", F.lit(WINDOW - 1)))
+    expected = F.round(F.greatest(F.col("spend") / weights, F.lit(0.0)), 2).cast(SUM_MONEY)
+    days = F.array(*[F.lit(k) for k in range(1, horizon + 1)]).cast(T.ArrayType(T.IntegerType()))
+    return sums.select("campaign_id", expected.alias("forecast_spend"), F.explode(days).alias("day")).select(
+        "campaign_id", F.date_add(end, F.col("day")).alias("date"), "forecast_spend"
     )
-    return steps.select(
-        "campaign_id",
-        F.date_add("end", F.col("k")).alias("date"),
-        F.round(F.greatest(F.col("a") + F.col("b") * F.col("k"), F.lit(0.0)), 2).cast(MONEY).alias("forecast_spend"),
-        F.col("b").alias("trend_per_day"),
-        "fitted_days",
+
+
+def campaign_pacing(facts: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Per campaign, this month's spend so far, the share of its budget that is, and the spend expected by month end.
+
+    The month is that of the latest date in the facts. A month's budget entries add up; a
+    campaign without any has a NULL budget, of which 0 percent is used. A campaign with a
+    budget but no spend counts too.
+    """
+    last = facts.agg(F.max("date").alias("last")).select("last", F.trunc("last", "month").alias("month"), F.datediff(F.last_day("last"), "last").alias("left")).first()
+    month = F.lit(last.month).cast("date")
+    zero = F.lit(0).cast(SUM_MONEY)
+    spent = facts.where(F.col("date") >= month).groupBy("campaign_id").agg(F.coalesce(F.sum("spend"), zero).cast(SUM_MONEY).alias("spend"))
+    planned = budgets.where(F.col("month") == month).groupBy("campaign_id").agg(F.sum("budget").cast(SUM_MONEY).alias("budget"))
+    ahead = spend_forecast(facts, last.left or 0).groupBy("campaign_id").agg(F.sum("forecast_spend").alias("ahead"))
+    spend = F.coalesce("spend", zero)
+    return planned.join(spent, "campaign_id", "full_outer").join(ahead, "campaign_id", "left").select(
+        "campaign_id", month.alias("month"), "budget", spend.alias("spend"),
+        ratio_hundredths(spend * 100, F.col("budget") * 100, 10000).alias("budget_used"),
+        (spend + F.coalesce("ahead", zero)).cast(SUM_MONEY).alias("projected_spend"),
     )

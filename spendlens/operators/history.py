@@ -64,12 +64,18 @@ def conversion_lag_profile(records: DataFrame) -> DataFrame:
     )
 
 
-def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def fact_changes(before: DataFrame, after: DataFrame, written: DataFrame) -> DataFrame:
     """Per date of ``after``: rows inserted (new id), changed, and left unchanged.
 
     A kept row counts as changed when a name column, a metric or objective
-    differs, NULL differing from a value.
+    differs, NULL differing from a value. Only rows of the ``written`` dates are
+    compared; all others are unchanged.
     """
+    days = [r.date for r in written.select("date").distinct().collect()]  # no more than days in the calendar
+    here = F.col("date").isin(days)
+    zero = F.lit(0).cast("long")
+    same = after.where(~here).groupBy("date").agg(F.count(F.lit(1)).alias("unchanged"))
+    after, before = after.where(here), before.where(here)
     b = before.select("id", *[F.col(c).alias(f"old_{c}") for c in UPDATE_COLUMNS], F.lit(True).alias("was_stored"))
     joined = after.join(b, "id", "left")
     differs = F.lit(False)
@@ -80,4 +86,4 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         F.sum((~stored).cast("long")).alias("inserted"),
         F.sum((stored & differs).cast("long")).alias("changed"),
         F.sum((stored & ~differs).cast("long")).alias("unchanged"),
-    )
+    ).unionByName(same.select("date", zero.alias("inserted"), zero.alias("changed"), "unchanged"))

@@ -1,11 +1,12 @@
-"""Reports over landed extracts: records outside their requested range, and campaign names."""
+"""Reports over landed extracts: records outside their requested range, campaign names, conversions by type."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.functions.parsing import parse_date
+from spendlens.functions.parsing import conversion_value, parse_date
+from spendlens.operators.upsert import run_order
 from spendlens.tables import broadcast_if_small
 
 
@@ -42,3 +43,21 @@ def campaign_name_history(records: DataFrame, runs: DataFrame) -> DataFrame:
         F.min("started_at").alias("first_seen"),
         F.max("started_at").alias("last_seen"),
     )
+
+
+def conversion_breakdown(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """Conversions per campaign and action type, counting only each key's latest report.
+
+    ``records`` are wire records with batch_id, ``runs`` (batch_id, started_at) the loaded
+    runs among which the latest is looked for; NULL key parts are equal. If that run repeats
+    a key, all its records count. A NULL action type is its own row, a NULL value 0.
+    """
+    key = ["campaign_id", "adset_id", "ad_id", "date_start"]
+    timed = records.join(broadcast_if_small(runs.select("batch_id", "started_at")), "batch_id")
+    timed = timed.select(*key, "conversions", run_order().alias("at"))
+    latest = timed.withColumn("latest", F.max("at").over(Window.partitionBy(*key))).where("at = latest")
+    actions = latest.select("campaign_id", F.explode("conversions").alias("action")).where("action is not null")
+    value = F.coalesce(conversion_value(F.col("action")), F.lit(0))
+    return actions.groupBy("campaign_id", F.col("action.action_type").alias("action_type")).agg(
+        F.sum(value).cast("double").alias("conversions")
+    )

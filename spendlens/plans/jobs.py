@@ -17,15 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens import schemas
-from spendlens.operators.normalize import type_records
+from spendlens.operators.audits import null_key_dedup, null_key_inflation
+from spendlens.operators.normalize import complete_key, type_records
 from spendlens.operators.registry import seed_registry
-from spendlens.plans.load import load_runs
+from spendlens.operators.upsert import merge_feed
+from spendlens.plans.load import change_facts, load_runs
 from spendlens.plans.refresh import create_rollups, refresh_rollups
 from spendlens.plans.store import Store
 from spendlens.session import checkpoint_root
 from spendlens.sources import api, snapshots
 from spendlens.sources.column_batches import unnest_columns
 from spendlens.sources.extracts import landed_extracts
+from spendlens.tables import materialized
 
 log = logging.getLogger("spendlens.jobs")
 
@@ -107,6 +110,31 @@ def upsert_record_runs(
     return load_runs(store, landed, typed, sizes, null_safe=null_safe, wave_by=wave_by)
 
 
+def load_feed(store: Store, feed: DataFrame, now: dt.datetime | None = None) -> None:
+    """Load a feed that carries the key and some of the other value columns, such as spend alone.
+
+    Stored rows take over the feed's columns and keep the others; new rows get the table's
+    defaults in the columns the feed lacks (see :func:`~spendlens.operators.upsert.merge_feed`).
+    Only the dates in the feed are read and written. A feed with two lines for a key is refused.
+    """
+    checkpoint_root(store.spark)
+    feed = materialized(feed, "feed")
+    repeated = feed.where(complete_key()).groupBy(*schemas.KEY).count().where("count > 1").first()
+    if repeated:
+        raise ValueError(f"the feed has {repeated['count']} lines for {[repeated[k] for k in schemas.KEY]}")
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if not feed.isEmpty():
+        change_facts(store, merge_feed(store.facts_on(feed.select("date")), feed, now), "feed")
+
+
+def remove_repeats(store: Store) -> None:
+    """Repair the facts so that each key, NULL parts included, has one row; only dates with repeats are written."""
+    checkpoint_root(store.spark)
+    dates = null_key_inflation(store.facts()).select("date").distinct().checkpoint(eager=True)
+    if not dates.isEmpty():
+        change_facts(store, null_key_dedup(store.facts_on(dates)), "repair")
+
+
 def init_store(store: Store, registry: DataFrame | None = None, seed: DataFrame | None = None) -> DataFrame:
     """Create the empty fact table and any missing rollup, and seed the registry.
 

@@ -3,7 +3,8 @@
 A refresh scans the facts once into the shared campaign-by-day aggregate,
 stores it, and derives the daily, weekly and campaign rollups from it. Each
 rollup is written as a new version and becomes current only when complete; a
-failure in one is recorded and the others still refresh.
+failure in one is recorded and the others still refresh. The aggregate becomes
+current last, so it always shows the facts as the stored rollups know them.
 """
 
 from __future__ import annotations
@@ -16,15 +17,19 @@ from pyspark.sql import functions as F
 from spendlens.operators import rollups
 from spendlens.plans.store import Store
 from spendlens.session import checkpoint_root
+from spendlens.tables import materialized
 
 log = logging.getLogger("spendlens.refresh")
 
 STATUS_SCHEMA = "rollup string, rows bigint, status string"
 
 
-def _shared_aggregate(store: Store) -> DataFrame:
-    path = store.write_rollup("campaign_day", rollups.campaign_day_rollup(store.facts()))
-    return store.spark.read.parquet(path)
+SHARED = "campaign_days"
+
+
+def _shared_aggregate(store: Store) -> str:
+    """The folder of a new campaign-by-day aggregate of the facts, partitioned by date."""
+    return store.stage_rollup(SHARED, rollups.campaign_day_rollup(store.facts()).hint("rebalance", "date"), ["date"])
 
 
 def _stored_rows(store: Store, name: str) -> int:
@@ -40,20 +45,25 @@ def refresh_rollups(store: Store, names=None, builders=None) -> DataFrame:
     """
     names = list(names or rollups.ROLLUP_NAMES)
     builders = builders or {n: rollups.ROLLUPS[n]["from_campaign_day"] for n in names}
-    status = []
+    status, path = [], None
+    stagings = store.unrefreshed()
     try:
-        shared = _shared_aggregate(store)
-    except Exception as exc:  # nothing can be derived; every old version stays current
-        log.error("failed to refresh the shared aggregate: %s", exc)
-        return store.spark.createDataFrame([(n, _stored_rows(store, n), "failed") for n in names], STATUS_SCHEMA)
+        path = _shared_aggregate(store)
+        shared = store.spark.read.parquet(path)
+    except Exception as exc:  # each rollup then aggregates the facts by itself
+        log.error("failed to store the shared aggregate: %s", exc)
+        shared = rollups.campaign_day_rollup(store.facts())
     for name in names:
         try:
-            path = store.write_rollup(name, builders[name](shared, ordered=False))
-            status.append((name, store.spark.read.parquet(path).count(), "refreshed"))
+            store.write_rollup(name, builders[name](shared, ordered=False))
+            status.append((name, _stored_rows(store, name), "refreshed"))
             log.info("refreshed rollup %s", name)
         except Exception as exc:  # keep refreshing the others; the old version stays current
             log.error("failed to refresh rollup %s: %s", name, exc)
             status.append((name, _stored_rows(store, name), "failed"))
+    if path and set(names) == set(rollups.ROLLUP_NAMES) and all(s == "refreshed" for _, _, s in status):
+        store.publish_rollup(SHARED, path)
+        store.log_refreshed(stagings)
     return store.spark.createDataFrame(status, STATUS_SCHEMA)
 
 
@@ -70,85 +80,70 @@ def create_rollups(store: Store, names=None) -> DataFrame:
     return store.spark.createDataFrame(status, STATUS_SCHEMA)
 
 
-def _touched_groups(before: DataFrame, after: DataFrame):
-    """Dates, weeks and campaign groups whose fact rows were added, removed or changed.
+def refresh_changed(store: Store) -> DataFrame:
+    """Refresh the three rollups by recomputing only the groups that changed since the last refresh.
 
-    ``before`` and ``after`` hold the rows of the touched dates only, so the
-    comparison stays proportional to the load, not to the table.
-    """
-    b = before.alias("b")
-    a = after.alias("a")
-    cols = [c for c in before.columns if c != "id"]
-    differs = F.lit(False)
-    for c in cols:
-        differs = differs | ~F.col(f"b.{c}").eqNullSafe(F.col(f"a.{c}"))
-    changed = b.join(a, F.col("b.id") == F.col("a.id"), "full_outer").where(
-        F.col("b.id").isNull() | F.col("a.id").isNull() | differs
-    )
-    sides = changed.select(
-        F.explode(F.array(
-            F.struct(F.col("b.id").alias("id"), F.col("b.campaign_id").alias("campaign_id"),
-                     F.col("b.campaign_name").alias("campaign_name"), F.col("b.date").alias("date")),
-            F.struct(F.col("a.id").alias("id"), F.col("a.campaign_id").alias("campaign_id"),
-                     F.col("a.campaign_name").alias("campaign_name"), F.col("a.date").alias("date")),
-        )).alias("s")
-    ).where(F.col("s.id").isNotNull()).select("s.campaign_id", "s.campaign_name", "s.date")
-    return sides
-
-
-def refresh_touched(store: Store, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Refresh the three rollups by recomputing only the groups a load touched.
-
-    ``before`` and ``after`` are the fact rows of the dates the load wrote,
-    before and after it. The dates whose rows were added, removed or changed
-    are re-aggregated from the facts (reading only those date partitions) into
-    the stored campaign-by-day aggregate. Daily rows of those dates, weekly rows
-    of their weeks and campaign rows of the touched (campaign_id,
-    campaign_name) groups are then derived from that aggregate, which is far
-    smaller than the facts; every other stored rollup row is kept as it was. A
-    group left with no rows disappears. Returns the status per rollup.
+    The store's log tells which dates were written since then, also by a load that stopped
+    before its refresh. Only their facts are read and aggregated by campaign and day; where
+    that differs from the stored aggregate, the dates, their weeks and the campaigns (with
+    the old name of a renamed one) are recomputed from the aggregate, which is far smaller
+    than the facts. All other stored rollup rows stay as they were, and so do the aggregate's
+    files of other dates. A group left with no rows disappears. Returns the status per rollup.
     """
     spark = store.spark
     checkpoint_root(spark)
-    if store.rollup_path("campaign_day") is None:
-        store.write_rollup("campaign_day", rollups.campaign_day_rollup(store.facts()))
-    touched = _touched_groups(before, after).checkpoint(eager=True)
-    dates = touched.select("date").distinct()
-    fresh_cd = rollups.campaign_day_rollup(store.facts_on(dates))
-    cd_path = store.write_rollup(
-        "campaign_day", store.rollup("campaign_day").join(dates, "date", "left_anti").unionByName(fresh_cd)
-    )
-    cd = spark.read.parquet(cd_path)
-
-    weeks = dates.select(rollups.week_start("date").alias("week")).distinct()
-    week_days = weeks.select(F.explode(F.sequence(F.col("week"), F.date_add("week", 6))).alias("date"))
-    groups = touched.select("campaign_id", "campaign_name").distinct().alias("g")
-
-    def in_group(alias: str):
-        return F.col(f"{alias}.campaign_id").eqNullSafe(F.col("g.campaign_id")) & F.col(
-            f"{alias}.campaign_name"
-        ).eqNullSafe(F.col("g.campaign_name"))
+    if any(store.rollup_path(n) is None for n in [SHARED, *rollups.ROLLUP_NAMES]):
+        return refresh_rollups(store)
+    stagings = store.unrefreshed()
+    written = store.changed_dates(stagings).checkpoint(eager=True)
+    stored = store.rollup(SHARED).select(*rollups.CAMPAIGN_DAY_COLUMNS)
+    days = [r.date for r in written.collect()]  # no more than days in the calendar
+    fresh = materialized(rollups.campaign_day_rollup(store.facts_on(written)), "campaign-days")
+    before = stored.where(F.col("date").isin(days))
+    # Rows of either side that the other lacks.
+    sides = before.withColumn("side", F.lit(-1)).unionByName(fresh.withColumn("side", F.lit(1)))
+    changed = sides.groupBy(*rollups.CAMPAIGN_DAY_COLUMNS).agg(F.sum("side").alias("side")).where("side <> 0")
+    changed = changed.select("campaign_id", "campaign_name", "date").distinct().checkpoint(eager=True)
+    dates = [r.date for r in changed.select("date").distinct().collect()]
+    now = stored.where(~F.col("date").isin(dates)).unionByName(fresh.where(F.col("date").isin(dates)))
+
+    weeks = changed.select(rollups.week_start("date").alias("week")).distinct()
+    groups = changed.select("campaign_id", "campaign_name").distinct()
+
+    def in_groups(df: DataFrame, how: str) -> DataFrame:
+        same = [df[c].eqNullSafe(groups[c]) for c in groups.columns]
+        return df.join(groups, same[0] & same[1], how)
 
     plans = {
         "daily": (
-            store.rollup("daily").join(dates, "date", "left_anti"),
-            rollups.daily_from_campaign_day(cd.join(dates, "date", "left_semi"), ordered=False),
+            store.rollup("daily").where(~F.col("date").isin(dates)),
+            rollups.daily_from_campaign_day(now.where(F.col("date").isin(dates)), ordered=False),
         ),
         "weekly": (
             store.rollup("weekly").join(weeks, "week", "left_anti"),
-            rollups.weekly_from_campaign_day(cd.join(week_days, "date", "left_semi"), ordered=False),
+            rollups.weekly_from_campaign_day(
+                now.withColumn("week", rollups.week_start("date")).join(weeks, "week", "left_semi"), ordered=False
+            ),
         ),
         "campaign": (
-            store.rollup("campaign").alias("s").join(groups, in_group("s"), "left_anti"),
-            rollups.campaign_from_campaign_day(cd.alias("c").join(groups, in_group("c"), "left_semi"), ordered=False),
+            in_groups(store.rollup("campaign"), "left_anti"),
+            rollups.campaign_from_campaign_day(in_groups(now, "left_semi"), ordered=False),
         ),
     }
     status = []
-    for name, (kept, fresh) in plans.items():
+    for name, (kept, recomputed) in plans.items():
+        if not dates:
+            status.append((name, _stored_rows(store, name), "refreshed"))
+            continue
         try:
-            path = store.write_rollup(name, kept.unionByName(fresh))
+            path = store.write_rollup(name, kept.unionByName(recomputed))
             status.append((name, spark.read.parquet(path).count(), "refreshed"))
         except Exception as exc:  # the previous version stays current
             log.error("failed to refresh rollup %s: %s", name, exc)
             status.append((name, _stored_rows(store, name), "failed"))
+    # Last, so that a refresh that stopped or failed finds the same differences when it is repeated.
+    if all(s == "refreshed" for _, _, s in status):
+        if dates:
+            store.replace_rollup_dates(SHARED, fresh.where(F.col("date").isin(dates)))
+        store.log_refreshed(stagings)
     return spark.createDataFrame(status, STATUS_SCHEMA)

@@ -70,6 +70,15 @@ FACTS = T.StructType(
     + [T.StructField("status", S), T.StructField("created_at", T.TimestampNTZType())]
 )
 FACT_COLUMNS = FACTS.fieldNames()
+# What a store keeps beside the fact columns: the run that last wrote a row's values, in run
+# order; NULL for rows that no run has written.
+LAST_RUN = "last_run"
+STORED_FACTS = T.StructType(
+    list(FACTS.fields)
+    + [T.StructField(LAST_RUN, T.StructType([
+        T.StructField("started_at", T.TimestampType()), T.StructField("batch_id", T.LongType()),
+    ]))]
+)
 
 INSIGHT_RECORDS = T.StructType(
     [T.StructField("batch_id", T.LongType())] + list(WIRE.fields)
@@ -129,6 +138,12 @@ PAGE_RECORDS = T.StructType(
     + list(WIRE.fields)
 )
 
+CAMPAIGN_BUDGETS = T.StructType([
+    T.StructField("campaign_id", S),
+    T.StructField("month", T.DateType()),
+    T.StructField("budget", SPEND),
+])
+
 TABLES = {
     "insight_records": INSIGHT_RECORDS,
     "insight_pages": INSIGHT_PAGES,
@@ -137,6 +152,7 @@ TABLES = {
     "ad_insights": FACTS,
     "dashboard_registry": REGISTRY,
     "registry_file": REGISTRY_FILE,
+    "campaign_budgets": CAMPAIGN_BUDGETS,
 }
 
 ROLLUP_MEASURES = ["spend", "impressions", "clicks", "conversions"]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import schemas
-from spendlens.session import checkpoint_root
+from spendlens.session import checkpoint_root, new_work_dir
 
 # Largest per-run table (one row per extraction run) that joins ship to every
 # task instead of shuffling the record side: a few tens of bytes per row, so
@@ -51,6 +51,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(df) if name in CPU_HEAVY else df
 
 
+def materialized(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written to a new folder under the checkpoint folder and read from there, for plans that use it twice."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, *, materialize: bool = False) -> DataFrame:
     """Mark ``df`` for broadcast when a count proves it has at most ``max_rows`` rows.
 

@@ -11,7 +11,7 @@ import duckdb
 
 STANDARD_TABLES = [
     "sync_runs", "insight_records", "insight_pages", "column_batches",
-    "ad_insights", "dashboard_registry", "registry_file",
+    "ad_insights", "dashboard_registry", "registry_file", "campaign_budgets",
 ]
 
 

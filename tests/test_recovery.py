@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
 
 import pytest
 from pyspark.sql import functions as F
 
 from spendlens import schemas
 from spendlens.operators.normalize import type_records
-from spendlens.plans import load, refresh
+from spendlens.plans import jobs, load, refresh
 from spendlens.plans.store import Store
 from spendlens.sources.pages import parse_bodies
 from spendlens.streaming import sync as streams
@@ -104,9 +105,90 @@ def test_daily_rollup_survives_a_stop_after_the_load(spark, store, scratch, monk
     assert store.facts().count() == 1 and store.rollup("daily").count() == 1
 
 
-def test_failed_shared_aggregate_gives_status_rows(spark, store, monkeypatch):
-    monkeypatch.setattr(refresh, "_shared_aggregate", lambda _: 1 / 0)
-    assert {r.status for r in refresh.refresh_rollups(store).collect()} == {"failed"}
+def test_rollups_refresh_without_the_shared_aggregate(spark, store, monkeypatch):
+    _load(store, _runs(spark, 1), _records(spark, [(1, "a", "2025-11-01", [])]))
+    with monkeypatch.context() as patch:
+        patch.setattr(refresh, "_shared_aggregate", lambda _: 1 / 0)
+        assert {(r.rows, r.status) for r in refresh.refresh_rollups(store).collect()} == {(1, "refreshed")}
+    # The next refresh sees what the stored aggregate missed.
+    assert store.unrefreshed()
+    refresh.refresh_changed(store)
+    assert not store.unrefreshed() and store.rollup("campaign_days").count() == 1
+
+
+def test_a_late_run_leaves_later_values_alone(spark, store):
+    first, second = _runs(spark, 1), _runs(spark, 2)
+    late = _records(spark, [(1, "a", "2025-11-01", ["1"]), (1, "b", "2025-11-01", ["1"])])
+    _load(store, second, _records(spark, [(2, "a", "2025-11-01", ["2"])]))
+    _load(store, first, late)
+    assert {r.ad_id: r.conversions for r in store.facts().collect()} == {"a": 2, "b": 1}
+
+
+def test_a_stream_skips_runs_that_a_job_loaded(spark, store, scratch):
+    landing, runs = f"{scratch}/landing", _runs(spark, 1, 2)
+    records = _records(spark, [(1, "a", "2025-11-01", ["1"]), (2, "a", "2025-11-01", ["2"])])
+    _load(store, runs, records)
+    records.coalesce(1).write.parquet(landing)
+    streams.stream_sync(spark, landing, runs, store, f"{scratch}/checkpoint")
+    assert [r.conversions for r in store.facts().collect()] == [2]
+    assert store.run_log().where("state = 'applied'").count() == 2
+
+
+def test_a_bad_run_is_rejected_whole_however_its_files_arrive(spark, scratch):
+    runs = _runs(spark, 1, 2, 3)
+    parts = [(1, "a", ["1"]), (1, "b", ["x"]), (2, "c", ["1"]), (3, "d", ["1"]), (3, "d", ["1"])]
+    for at_once in (None, 1):
+        store = Store(spark, f"{scratch}/store-{at_once}")
+        store.create_facts()
+        for run, ad, values in parts:
+            _records(spark, [(run, ad, "2025-11-01", values)]).coalesce(1).write.mode("append").parquet(f"{scratch}/landing-{at_once}")
+        args = (spark, f"{scratch}/landing-{at_once}", runs, store, f"{scratch}/checkpoint-{at_once}")
+        streams.stream_sync(*args, max_files_per_trigger=at_once)
+        assert [r.ad_id for r in store.facts().collect()] == ["c"]
+        outcomes = {r.batch_id: r.outcome for r in store.run_log().where("state = 'applied'").collect()}
+        assert outcomes == {1: "rejected", 2: "loaded", 3: "rejected"}
+
+
+def test_a_refresh_rewrites_only_what_changed(spark, store):
+    def files():
+        folder = pathlib.Path(store.rollup_path("campaign_days"))
+        return {p.parent.name: p.name for p in folder.glob("date=*/*.parquet")}
+
+    _load(store, _runs(spark, 1), _records(spark, [(1, "a", f"2025-11-{d:02d}", []) for d in (1, 2, 3)]))
+    refresh.refresh_rollups(store)
+    before = files()
+    _load(store, _runs(spark, 2), _records(spark, [(2, "b", "2025-11-02", []), (2, "a", "2025-11-03", [])]))
+    refresh.refresh_changed(store)
+    # The third date was written again with equal totals.
+    assert {day for day, name in files().items() if before[day] != name} == {"date=2025-11-02"}
+    daily = {r.date.day: int(r.spend) for r in store.rollup("daily").collect()}
+    assert daily == {1: 1, 2: 2, 3: 1}
+    assert [(int(r.total_spend), r.first_date.day, r.last_date.day) for r in store.rollup("campaign").collect()] == [(4, 1, 3)]
+
+
+def test_a_feed_overwrites_only_what_it_carries(spark, store):
+    _load(store, _runs(spark, 1), _records(spark, [(1, "a", "2025-11-01", ["4"]), (1, "b", "2025-11-01", ["5"]), (1, "c", "2025-11-02", ["6"])]))
+    feed = [("c", "s", "a", "2025-11-01", "2.50"), ("c", "s", "b", "2025-11-01", None), ("c", "s", "new", "2025-11-01", None), ("c", None, "a", "2025-11-03", "7.00")]
+    columns = ["campaign_id", "adset_id", "ad_id", "date", "spend"]
+    feed = spark.createDataFrame(feed, ", ".join(f"{c} string" for c in columns)).selectExpr(*columns[:3], "cast(date as date) date", "cast(spend as decimal(12,2)) spend")
+    now = dt.datetime(2025, 12, 1)
+    jobs.load_feed(store, feed, now)
+    got = {(r.ad_id, r.date.day): (r.spend and float(r.spend), r.conversions, r.clicks, r.created_at == now) for r in store.facts().collect()}
+    assert got == {
+        ("a", 1): (2.5, 4, None, False), ("b", 1): (None, 5, None, False), ("c", 2): (1.0, 6, None, False),
+        ("new", 1): (None, 0, 0, True), ("a", 3): (7.0, 0, 0, True),
+    }
+    with pytest.raises(ValueError, match="2 lines"):
+        jobs.load_feed(store, feed.union(feed))
+
+
+def test_repeats_are_removed_from_their_dates_only(spark, store):
+    loose = _records(spark, [(b, None, day, [str(b)]) for b in (1, 2) for day in ("2025-11-01", "2025-11-02")]).where("batch_id = 1 or date_start = '2025-11-01'")
+    _load(store, _runs(spark, 1, 2), loose)
+    before = {p.name for p in pathlib.Path(store.facts_path).glob("date=*/*.parquet")}
+    jobs.remove_repeats(store)
+    assert sorted((r.date.day, r.conversions) for r in store.facts().collect()) == [(1, 2), (2, 1)]
+    assert len(before & {p.name for p in pathlib.Path(store.facts_path).glob("date=*/*.parquet")}) == 1
 
 
 BODIES = [
