@@ -280,7 +280,9 @@ def cut(text: Column, spans: Column) -> Column:
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["kept", "n_bytes", "n_removed", "n_spans"])
 
     remove.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    return F.arrow_udf(remove, "kept binary, n_bytes long, n_removed long, n_spans long")(text.cast("binary"), spans)
+    # Declared nondeterministic so that a filter on the result doesn't have Spark cut every text twice.
+    removed = F.arrow_udf(remove, "kept binary, n_bytes long, n_removed long, n_spans long").asNondeterministic()
+    return removed(text.cast("binary"), spans)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
