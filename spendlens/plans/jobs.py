@@ -199,11 +199,11 @@ def sync_from_api(
         reader = reader.option(key, value)
     raw = reader.load().checkpoint(eager=True)
     by_account = runs.select("batch_id", F.col("account_id").alias("request_tag"))
-    fetched = raw.join(by_account, "request_tag")
-    records = fetched.where(F.col("error").isNull()).select("batch_id", *schemas.WIRE_FIELDS)
+    complete, failed = (rows.join(by_account, "request_tag") for rows in api.completed_records(raw))
+    records = complete.select("batch_id", *schemas.WIRE_FIELDS)
     typed = type_records(records, missing_conversions=0, keep=["batch_id"])
     counts = records.groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("records"))
-    failed = fetched.where(F.col("error").isNotNull()).select("batch_id", F.lit(True).alias("failed"))
+    failed = failed.select("batch_id", F.lit(True).alias("failed"))
     sizes = runs.select("batch_id").join(counts, "batch_id", "left").join(failed, "batch_id", "left").select(
         "batch_id",
         F.coalesce("records", F.lit(0).cast("long")).alias("records"),

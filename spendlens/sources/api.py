@@ -7,11 +7,12 @@ partition per (account, date range), optionally split into single days, which
 the daily grain allows. Executors walk their request's pages; the driver only
 plans the requests.
 
-A request's records are emitted only when its chain completes. A failed
-response, a body without ``data`` or unreadable JSON aborts the request: with
-``onError=fail`` (the default) the read fails; with ``onError=record`` the
-request yields one row carrying the error and no records. Number tokens keep
-the text they were written with.
+Each page's records are handed on as it arrives, so a task holds one page
+however many a request has. A failed response, a timeout, or a body that isn't
+as expected ends the request: with ``onError=fail`` (the default) the read
+fails; with ``onError=record`` the request's last row carries the error. Records
+count only when their request has no such row, which :func:`completed_records`
+sees to. Number tokens keep the text they were written with.
 
 Transports: ``http`` (the live API; the access token travels in a header, never
 in URLs, rows or errors) and ``replay`` (recorded responses in a Parquet table
@@ -30,6 +31,7 @@ Usage::
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import sys
 import urllib.error
@@ -37,13 +39,16 @@ import urllib.parse
 import urllib.request
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from spendlens.schemas import WIRE_FIELDS
 
 DEFAULT_BASE_URL = "https://ads-api.example.test/v0"
 PAGE_SIZE = 500
+# The fields to ask the API for by name; it adds the dates of the daily rows by itself.
+FIELDS = [f for f in WIRE_FIELDS if f != "date_start"]
+REQUEST = ["account_id", "since", "until", "request_tag"]
 
 OUTPUT_SCHEMA = ", ".join(
     ["account_id string", "since date", "until date", "request_tag string", "page_no int", "position int",
@@ -55,11 +60,12 @@ OUTPUT_SCHEMA = ", ".join(
 )
 
 
-def first_url(base_url: str, account: str, since: str, until: str, page_size: int = PAGE_SIZE) -> str:
-    """The first page's URL of an ad-level, daily request."""
-    query = urllib.parse.urlencode(
-        {"level": "ad", "time_increment": 1, "limit": page_size, "since": since, "until": until}
-    )
+def first_url(
+    base_url: str, account: str, since: str, until: str, page_size: int = PAGE_SIZE, fields: str | None = None
+) -> str:
+    """The first page's URL of an ad-level, daily request for ``fields`` (comma-separated)."""
+    asked = {"level": "ad", "time_increment": 1, "limit": page_size, "since": since, "until": until}
+    query = urllib.parse.urlencode(asked | ({"fields": fields} if fields else {}))
     return f"{base_url.rstrip('/')}/accounts/{account}/insights?{query}"
 
 
@@ -119,12 +125,18 @@ def _text(value):
     return json.dumps(value)
 
 
-def _record_row(record: dict) -> list:
+def _record_row(record) -> list:
+    """A record's wire fields; NULL for a null record, ValueError for anything but an object."""
+    record = {} if record is None else record
+    if not isinstance(record, dict):
+        raise ValueError("has a record that is not an object")
     values = []
     for field in WIRE_FIELDS:
         value = record.get(field)
         if field == "conversions":
             if value is not None:
+                if not isinstance(value, list) or not all(c is None or isinstance(c, dict) for c in value):
+                    raise ValueError("has conversions that are not a list of objects")
                 value = [
                     None if c is None else (_text(c.get("action_type")), _text(c.get("value")))
                     for c in value
@@ -135,6 +147,21 @@ def _record_row(record: dict) -> list:
     return values
 
 
+def _parsed_page(body: str) -> tuple[list[list], str | None]:
+    """The records of a response and the URL of the page after it."""
+    try:
+        page = json.loads(body, parse_int=str, parse_float=str)
+    except ValueError:
+        raise ValueError("is not valid JSON") from None
+    if not isinstance(page, dict) or not isinstance(page.get("data"), list):
+        raise ValueError("has no data array")
+    paging = page.get("paging") or {}
+    following = paging.get("next") if isinstance(paging, dict) else paging
+    if following is not None and not isinstance(following, str):
+        raise ValueError("has unreadable paging")
+    return [_record_row(record) for record in page["data"]], following
+
+
 class InsightsApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -143,6 +170,8 @@ class InsightsApiReader(DataSourceReader):
         self.base_url = options.get("baseUrl", DEFAULT_BASE_URL)
         self.page_size = int(options.get("pageSize", PAGE_SIZE))
         self.on_error = options.get("onError", "fail")
+        # Recorded responses are found by their URL, which names no fields unless it is said to.
+        self.fields = options.get("fields", "" if options.get("transport") == "replay" else ",".join(FIELDS))
 
     def partitions(self):
         parts = []
@@ -172,37 +201,42 @@ class InsightsApiReader(DataSourceReader):
             partition.account, dt.date.fromisoformat(partition.since), dt.date.fromisoformat(partition.until),
             partition.tag,
         ]
-        url = first_url(self.base_url, partition.account, partition.since, partition.until, self.page_size)
-        buffered, page_no, seen, error = [], 0, set(), None
-        while url is not None:
-            if url in seen:
-                error = "paging loops back to an earlier page"
-                break
-            seen.add(url)
+        url = first_url(
+            self.base_url, partition.account, partition.since, partition.until, self.page_size, self.fields
+        )
+        page_no, seen, error = 0, set(), None
+        while url is not None and error is None:
             page_no += 1
-            status, body = transport.fetch(url)
-            if status != 200:
-                error = f"page {page_no} failed with status {status}"
-                break
+            seen.add(url)
             try:
-                page = json.loads(body, parse_int=str, parse_float=str)
-            except ValueError:
-                error = f"page {page_no} is not valid JSON"
+                status, body = transport.fetch(url)
+                if status != 200:
+                    raise ValueError(f"failed with status {status}")
+                records, url = _parsed_page(body)
+                if url in seen:
+                    raise ValueError("links back to an earlier page")
+            except (ValueError, OSError, http.client.HTTPException) as exc:
+                # Of a network error only its kind: its text may hold more than rows should.
+                error = f"page {page_no} {exc}" if type(exc) is ValueError else f"page {page_no} failed: {type(exc).__name__}"
                 break
-            data = page.get("data") if isinstance(page, dict) else None
-            if not isinstance(data, list):
-                error = f"page {page_no} has no data array"
-                break
-            for position, record in enumerate(data, start=1):
-                buffered.append(head + [page_no, position, None] + _record_row(record or {}))
-            url = (page.get("paging") or {}).get("next")
+            for position, record in enumerate(records, start=1):
+                yield tuple(head + [page_no, position, None] + record)
         if error is not None:
             if self.on_error != "record":
                 raise RuntimeError(f"request for account {partition.account} {partition.since}..{partition.until}: {error}")
             yield tuple(head + [page_no, None, error] + [None] * len(WIRE_FIELDS))
-            return
-        for row in buffered:
-            yield tuple(row)
+
+
+def completed_records(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of requests that were answered to the end, and one row with the error of each other request.
+
+    ``rows`` were read with ``onError=record``. They are used twice, so pass what has been
+    written or checkpointed; reading them again would ask the API again.
+    """
+    failed = rows.where("error is not null")
+    r, f = rows.where("error is null").alias("r"), failed.select(*REQUEST).distinct().alias("f")
+    same = [r[c].eqNullSafe(f[c]) for c in REQUEST]
+    return r.join(f, same[0] & same[1] & same[2] & same[3], "left_anti"), failed
 
 
 class InsightsApiSource(DataSource):
