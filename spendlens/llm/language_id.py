@@ -1,10 +1,12 @@
 """Language identification with interpolated Kneser-Ney character models.
 
-Each language gets an n-gram model over letters, fitted on every labelled text it
-is given. A text belongs to the language whose model has the lowest cross-entropy
-per letter. Texts that fit no language are marked as rejected: their best
-cross-entropy is nearer to that of random letters than to that of the language's
-labelled texts, both of which the model's own counts give.
+Each language gets an n-gram model over letters, fitted on nine tenths of the labelled
+texts it is given. A text belongs to the language whose model has the lowest cross-entropy
+per letter. Texts that fit no language are marked as rejected: their best cross-entropy is
+beyond the model's limit. The tenth that no model has learnt from sets the limits: each lies
+halfway between what the model gives to texts of its own language and to those of the other
+ones, which stand for languages that no model knows. Where there is only one language, or no
+such text of it, the limit lies between typical text and random letters instead.
 
 Letters are lower-cased and written in a small alphabet: a to z, one symbol for
 anything that isn't a letter (runs count once) and ``OTHER_SYMBOLS`` symbols that
@@ -19,7 +21,7 @@ rejected. Without any labelled text every text is ``und``.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -36,17 +38,18 @@ ORDER = 3
 BITS = 6
 # Letters after which more text no longer adds confidence to a score.
 SCORED_LETTERS = 60
-# Where a language's limit lies between the bits per letter of its labelled texts (0)
-# and those of letters drawn at random (1).
-REJECT_AT = 0.5
+# Share of labelled texts kept out of the models, to set the limits of rejection with.
+CALIBRATED_ON = 10
+# Share of these texts that may lie on the wrong side of a quantile that sets a limit.
+OUTLIERS = 0.01
 # Bytes of text handled at once; keeps the arrays in the processor's cache.
 CHUNK_CHARS = 1 << 18
 
 
 @lru_cache(maxsize=1)
 def _symbols() -> np.ndarray:
-    """The symbol of each code point of the first three planes; letters beyond share symbols too."""
-    table = np.zeros(0x30000, np.uint8)
+    """The symbol of each code point of the first four planes; there are no letters beyond."""
+    table = np.zeros(0x40000, np.uint8)
     for point in range(len(table)):
         char = chr(point)
         if char.isalpha():
@@ -61,7 +64,7 @@ def _ngrams(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     An n-gram ends at each letter and at the first non-letter after one.
     """
     points = np.frombuffer(("\n" * order + "\n".join(texts) + "\n").encode("utf-32-le", "replace"), np.uint32)
-    symbols = _symbols()[np.minimum(points, 0x2FFFF)]
+    symbols = _symbols()[np.minimum(points, 0x3FFFF)]
     keep = symbols > 0
     keep[1:] |= keep[:-1].copy()
     keep[:order] = True
@@ -173,11 +176,47 @@ def fit(texts: DataFrame, text: Column, lang: Column, order: int = ORDER) -> Lan
         letters = np.flatnonzero(counts.sum(axis=tuple(range(order - 1)))[1:]) + 1
         typical = np.average(full[:, i], weights=counts.ravel())
         chance = full[:, i].reshape(counts.shape)[np.ix_(*[letters] * order)].mean() if len(letters) else np.inf
-        limits[i] = typical + REJECT_AT * (chance - typical)
+        limits[i] = (typical + chance) / 2
     grams = np.unique(counted["gram"].to_numpy(np.int64))
     return LanguageModels(langs, order, grams, full[grams], shorter, limits)
 
 
+def _bits_per_letter(models: LanguageModels, table: list[np.ndarray], texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows that have letters, how many n-grams each has, and their mean cost in every language; ``table`` keeps all costs."""
+    if not table and models.langs:
+        table.append(models.lookup(np.arange(ALPHABET**models.order)))
+    for start, end in edges_by_size(texts, CHUNK_CHARS) if models.langs else ():
+        codes, counts = _ngrams([t or "" for t in texts[start:end].to_pylist()], models.order)
+        rows = np.flatnonzero(counts)
+        if len(rows):
+            starts = (np.cumsum(counts) - counts)[rows]
+            yield start + rows, counts[rows], np.add.reduceat(table[0][codes], starts, axis=0, dtype=np.float64) / counts[rows][:, None]
+
+
+def calibrated(models: LanguageModels, texts: DataFrame, text: Column, lang: Column) -> LanguageModels:
+    """The models with limits set by labelled texts that they haven't learnt from."""
+    sent, table = texts.sparkSession.sparkContext.broadcast(models), []
+
+    def costs(texts: pa.Array) -> pa.Array:
+        out: list = [None] * len(texts)
+        for rows, _, mean in _bits_per_letter(sent.value, table, texts):
+            for row, own in zip(rows.tolist(), mean.tolist(), strict=True):
+                out[row] = own
+        return pa.array(out, pa.list_(pa.float64()))
+
+    costs.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    labelled = texts.where(lang.isNotNull() & text.isNotNull())
+    bits = labelled.select(lang.cast("string").alias("lang"), F.posexplode(F.arrow_udf(costs, "array<double>")(text)).alias("model", "bits"))
+    own = F.element_at(F.array(*[F.lit(name) for name in models.langs]).cast("array<string>"), F.col("model") + 1) == F.col("lang")
+    quantiles = bits.groupBy("model").agg(
+        F.percentile_approx(F.when(own, F.col("bits")), 1 - OUTLIERS).alias("own"), F.percentile_approx(F.when(~own, F.col("bits")), OUTLIERS).alias("other")
+    )
+    limits = models.limits.copy()
+    for row in quantiles.where("own is not null and other is not null").collect():
+        limits[row["model"]] = max(row["own"], (row["own"] + row["other"]) / 2)
+    return replace(models, limits=limits)
+
+
 def detect(spark: SparkSession, models: LanguageModels, text: Column) -> Column:
     """A struct (lang, score, bits, rejected): the best language, its probability, its bits per letter."""
     sent = spark.sparkContext.broadcast(models)
@@ -185,25 +224,16 @@ def detect(spark: SparkSession, models: LanguageModels, text: Column) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         own = sent.value
-        if not unpacked and own.langs:
-            unpacked.append(own.lookup(np.arange(ALPHABET**own.order)))
         lang, score, bits = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.full(len(texts), np.nan)
         rejected = np.ones(len(texts), bool)
-        for start, end in edges_by_size(texts, CHUNK_CHARS) if own.langs else ():
-            codes, counts = _ngrams([t or "" for t in texts[start:end].to_pylist()], own.order)
-            rows = np.flatnonzero(counts)
-            if not len(rows):
-                continue
-            starts = (np.cumsum(counts) - counts)[rows]
-            n = counts[rows]
-            mean = np.add.reduceat(unpacked[0][codes], starts, axis=0, dtype=np.float64) / n[:, None]
+        for rows, n, mean in _bits_per_letter(own, unpacked, texts):
             best = mean.argmin(axis=1)
             lead = (mean - mean.min(axis=1, keepdims=True)) * np.minimum(n, SCORED_LETTERS)[:, None]
-            score[start + rows] = 1 / np.exp2(-lead).sum(axis=1)
-            bits[start + rows] = mean.min(axis=1)
-            rejected[start + rows] = mean.min(axis=1) > own.limits[best]
+            score[rows] = 1 / np.exp2(-lead).sum(axis=1)
+            bits[rows] = mean.min(axis=1)
+            rejected[rows] = mean.min(axis=1) > own.limits[best]
             for row, which in zip(rows.tolist(), best.tolist(), strict=True):
-                lang[start + row] = own.langs[which]
+                lang[row] = own.langs[which]
         return pa.StructArray.from_arrays(
             [pa.array(lang, pa.string()), pa.array(score), pa.array(bits, from_pandas=True), pa.array(rejected)],
             names=["lang", "score", "bits", "rejected"],
@@ -221,7 +251,11 @@ def identify(docs: DataFrame, labelled: Column, text: str = "text", lang: str =
     result is replaced.
     """
     bound_batches(docs.sparkSession)
-    models = fit(docs.where(F.coalesce(labelled, F.lit(False))), F.col(text), F.col(lang))
+    labelled = docs.where(F.coalesce(labelled, F.lit(False)))
+    kept_out = F.pmod(F.xxhash64(F.col(text)), F.lit(CALIBRATED_ON)) == 0
+    models = fit(labelled.where(~kept_out), F.col(text), F.col(lang))
+    if models.langs:
+        models = calibrated(models, labelled.where(kept_out), F.col(text), F.col(lang))
     out = docs.withColumn(f"{prefix}found", detect(docs.sparkSession, models, F.col(text)))
     results = {"pred": "lang", "score": "score", "bits": "bits", "rejected": "rejected"}
     return out.withColumns({f"{prefix}{k}": F.col(f"{prefix}found.{v}") for k, v in results.items()}).drop(f"{prefix}found")

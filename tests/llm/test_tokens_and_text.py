@@ -130,6 +130,22 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in unlabelled.collect()} == {"und"}
 
 
+def test_texts_of_an_unknown_language_are_rejected(spark):
+    # Made-up languages, each of words built from its own syllables.
+    rng = random.Random(8)
+    syllables = {"a": "the ing and ou er wh th ea".split(), "b": "sch ung ein ich die ge st au".split(), "c": "que ado os ción es la el as".split()}
+    rows = []
+    for i in range(900):
+        lang = "abc"[i % 3]
+        words = ("".join(rng.choices(syllables[lang], k=rng.randint(1, 3))) for _ in range(rng.randint(12, 60)))
+        rows.append((i, " ".join(words), lang))
+    given = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    known = language_id.identify(given, F.col("doc_id") % 4 != 0).where("doc_id % 4 = 0").collect()
+    assert sum(r.lang_rejected for r in known) <= 0.03 * len(known) and all(r.lang_pred == r.lang for r in known)
+    left_out = language_id.identify(given, F.col("lang") != "c").where("lang = 'c'").collect()
+    assert sum(r.lang_rejected for r in left_out) >= 0.95 * len(left_out)
+
+
 def test_kneser_ney_adds_up():
     counts = np.random.default_rng(0).poisson(0.3, (6, 6, 6))
     assert np.allclose(language_id.kneser_ney(counts).sum(axis=-1), 1)
