@@ -44,13 +44,14 @@ def best_paths(messages: DataFrame, paths: int | None = 1, min_score: float | No
     Each tree gives up to ``paths`` paths, or all if that is None, and only those that score
     at least ``min_score`` if that is given. Messages that paths share are in each of them.
 
-    ``messages`` has tree, node, parent, score and any other columns. A message whose parent
+    ``messages`` has tree, node, parent, score and any other columns, of which ``leaf`` and
+    ``position`` are replaced. A message whose parent
     is null or missing is a root. Of repeated nodes in a tree one stays. Null trees and scores
     count as one tree and as 0; rows with a null node and messages that answer each other in a
     circle belong to no path. Of equal scores the smaller leaf wins.
     """
     keys = ["tree", "node"]
-    messages = messages.where("node is not null").dropDuplicates(keys)
+    messages = messages.drop("leaf", "position").where("node is not null").dropDuplicates(keys)
     # Trees are told apart by a text that is never null.
     nodes = messages.select(F.to_json(F.struct("tree")).alias("tree"), "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
     known = nodes.select("tree", F.col("node").alias("parent"), F.lit(True).alias("known"))

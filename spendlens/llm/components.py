@@ -9,8 +9,10 @@ the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.session import new_work_dir
@@ -23,6 +25,17 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_cut(docs: DataFrame, key: list[Column], spans: DataFrame, cut: Callable[[Column], Column]) -> DataFrame:
+    """``docs`` with a column ``cut``, made from the spans that ``spans(id, text_hash, spans)`` has for each row's key.
+
+    Rows are carried as a struct ``doc``, so that their columns may have any names.
+    """
+    keyed, found = docs.select(F.struct("*").alias("doc"), *key).alias("k"), spans.alias("s")
+    same = F.col("k.id").eqNullSafe(F.col("s.id")) & F.col("k.text_hash").eqNullSafe(F.col("s.text_hash"))
+    joined = keyed.join(found, same, "left").select("doc", cut(F.col("s.spans")).alias("cut"))
+    return joined.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "cut"], "cut")
+
+
 def connected_components(links: DataFrame, purpose: str = "components") -> DataFrame:
     """(node, component) for every node of ``links(a, b)``; the component is its smallest node.
 

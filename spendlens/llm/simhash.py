@@ -214,9 +214,8 @@ def one_of_each(docs: DataFrame, id_col: str = "doc_id", text: str = "text") ->
     """
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "key")
     kept = near_duplicates(docs, id_col, text).groupBy("group").agg(F.min(order).alias("kept"))
-    kept = kept.select(F.col("kept.key.k1").alias("_k1"), F.col("kept.key.k2").alias("_k2"))
-    keyed = docs.withColumns({"_k1": row_key(id_col, text)["k1"], "_k2": row_key(id_col, text)["k2"]})
-    return keyed.join(kept, ["_k1", "_k2"], "left_semi").dropDuplicates(["_k1", "_k2"]).drop("_k1", "_k2")
+    keyed = docs.select(F.struct("*").alias("doc"), row_key(id_col, text).alias("key"))
+    return keyed.join(kept.select("kept.key"), "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def document_simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

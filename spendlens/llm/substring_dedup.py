@@ -20,9 +20,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from spendlens.llm.anchors import MIX, find_segments, in_bitmap, mix, parts, repeated_anchors
 from spendlens.llm.batches import bound_batches, by_text_size, each
+from spendlens.llm.components import with_cut
 from spendlens.llm.fm_index import FMIndex, repeated_windows
 
 WINDOW = 50
@@ -173,28 +175,30 @@ def cut_words(text: Column, spans: Column) -> Column:
             kept += words[at:]
             rows.append((b" ".join(kept), len(words), len(words) - len(kept)))
         columns = zip(*rows, strict=True) if rows else ([], [], [])
-        types = (pa.binary(), pa.int64(), pa.int64())
-        return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["kept", "n_words", "n_removed"])
+        kept, *counts = columns
+        return pa.StructArray.from_arrays(
+            [pa.array(kept, pa.binary()).view(pa.string()), *(pa.array(c, pa.int64()) for c in counts)], names=["kept", "n_words", "n_removed"]
+        )
 
     remove.__annotations__ = {"texts": pa.Array, "spans": pa.Array, "return": pa.Array}
-    cut = F.arrow_udf(remove, "kept binary, n_words long, n_removed long")(text.cast("binary"), spans)
-    return cut.withField("kept", cut["kept"].cast("string"))
+    # Declared nondeterministic so that a filter on the result doesn't have Spark cut every text twice.
+    removed = F.arrow_udf(remove, "kept string, n_words long, n_removed long").asNondeterministic()
+    return removed(text.cast("binary"), spans)
 
 
 def without_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``cut``: each text without passages of earlier documents (see ``cut_words``).
 
-    Ids are integers; a null id counts as later than all others. Rows with the same id don't
+    Ids are integers (others are refused, since "earlier" means a smaller one); a null id counts as later than all others. Rows with the same id don't
     take words from each other. Null texts have no words. All other columns stay; a column
     named ``cut`` is replaced.
     """
     bound_batches(docs.sparkSession)
-    keyed = docs.withColumns({"_id": F.col(id_col).cast("long"), "_hash": F.xxhash64(F.col(text))})
-    spans = repeated_passages(keyed.select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"), F.col(text).cast("binary").alias("text")))
-    same = F.col("_id").eqNullSafe(spans["id"]) & (F.col("_hash") == spans["text_hash"])
-    return keyed.join(spans, same, "left").withColumn("cut", cut_words(F.col(text), F.col("spans"))).select(
-        *[c for c in docs.columns if c != "cut"], "cut"
-    )
+    if not isinstance(docs.schema[id_col].dataType, IntegralType):
+        raise TypeError(f"column {id_col} must hold integers, not {docs.schema[id_col].dataType.simpleString()}")
+    own = [F.col(id_col).cast("long").alias("id"), F.xxhash64(F.col(text)).alias("text_hash")]
+    spans = repeated_passages(docs.select(*own, F.col(text).cast("binary").alias("text")))
+    return with_cut(docs, own, spans, lambda spans: cut_words(F.col("doc")[text], spans))
 
 
 def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,15 +29,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from spendlens.llm.anchors import find_segments, in_bitmap, mix, parts, repeated_anchors
 from spendlens.llm.batches import bound_batches, by_text_size, each
+from spendlens.llm.components import with_cut
 
 MIN_BYTES = 200
 GRAM_BYTES = 32
 # Suffixes that one bucket of the merge has on average.
 BUCKET_SUFFIXES = 8_000
 MIN_BUCKETS = 64
+# Spans after which a bucket hands on what it has found.
+SPANS_AT_ONCE = 20_000
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -49,17 +53,17 @@ def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
 
 
 class LoserTree:
-    """Merges sorted runs of (shared prefix length, suffix, item), given the prefix shared within the run.
+    """Merges sorted runs of (shared prefix length, suffix, any item), given the prefix shared within the run.
 
     ``shared[i]`` is what the head of run i has in common with the last suffix that went
     out. Of two heads the one that shares more is smaller; only heads that share equally
     much are compared, from that byte on.
     """
 
-    def __init__(self, runs: list[Iterator[tuple[int, bytes, int]]]):
+    def __init__(self, runs: list[Iterator[tuple[int, bytes, list]]]):
         self.size = 1 << max(0, len(runs) - 1).bit_length()
         self.runs = [iter(r) for r in runs] + [iter(())] * (self.size - len(runs))
-        self.heads: list[tuple[int, bytes, int] | None] = [next(r, None) for r in self.runs]
+        self.heads: list[tuple[int, bytes, list] | None] = [next(r, None) for r in self.runs]
         self.shared = [0] * self.size
         winners = list(range(self.size))
         self.losers = [0] * self.size
@@ -86,7 +90,7 @@ class LoserTree:
         self.losers[node] = loser
         return winner
 
-    def __iter__(self) -> Iterator[tuple[int, bytes, int]]:
+    def __iter__(self) -> Iterator[tuple[int, bytes, list]]:
         """(prefix shared with the suffix before, suffix, item) in order."""
         while (head := self.heads[self.winner]) is not None:
             run = self.winner
@@ -193,7 +197,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), run_schema.types, strict=True)], schema=run_schema)
 
-    id_arrow = pa.string() if id_type == "string" else pa.int64()
+    id_arrow = to_arrow_type(docs.schema["id"].dataType)
     run_schema = pa.schema([
         ("bucket", pa.int32()), ("shared", pa.list_(pa.int32())), ("rest", pa.list_(pa.binary())), ("before", pa.list_(pa.binary())),
         ("id", pa.list_(id_arrow)), ("text_hash", pa.list_(pa.int64())), ("anchor", pa.list_(pa.int64())),
@@ -208,22 +212,21 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                     yield from merged(runs)
                     runs = []
                 bucket = own
-                runs.append({name: column[i].as_py() for name, column in zip(batch.schema.names, batch.columns, strict=True)})
+                runs.append([column[i].values for column in batch.columns[1:]])
         if runs:
             yield from merged(runs)
 
-    def merged(runs: list[dict]) -> Iterator[pa.RecordBatch]:
-        places: list[tuple] = []
+    def merged(runs: list[list[pa.Array]]) -> Iterator[pa.RecordBatch]:
+        """Spans of one bucket's runs, which are decoded as the tree asks for them; one anchor's suffixes are held at a time."""
 
-        def decoded(run: dict) -> Iterator[tuple[int, bytes, int]]:
+        def decoded(run: list[pa.Array]) -> Iterator[tuple[int, bytes, list]]:
             suffix = b""
-            for shared, rest, *place in zip(*(run[c] for c in ("shared", "rest", "before", "id", "text_hash", "anchor")), strict=True):
+            for shared, rest, *place in zip(*map(each, run), strict=True):
                 suffix = suffix[:shared] + rest
-                places.append(place)
-                yield shared, suffix, len(places) - 1
+                yield shared, suffix, place
 
         spans: list[tuple] = []
-        group: dict[tuple[bytes, bytes], list[int]] = {}
+        group: dict[tuple[bytes, bytes], list[list]] = {}
         shared: list[int] = []
 
         def finish() -> None:
@@ -233,25 +236,29 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 if len(items) > 1:
                     l, r = len(before), len(suffix)
                 if r:
-                    spans.extend((places[i][1], places[i][2], places[i][3] - l, places[i][3] + r) for i in items)
+                    spans.extend((own, text_hash, anchor - l, anchor + r) for _, own, text_hash, anchor in items)
+
+        def found() -> pa.RecordBatch:
+            columns = zip(*spans, strict=True) if spans else ([], [], [], [])
+            types = (id_arrow, pa.int64(), pa.int64(), pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["id", "text_hash", "from", "to"])
 
         for same, suffix, item in LoserTree([decoded(r) for r in runs]):
             if same < GRAM_BYTES:
                 finish()
                 group.clear()
                 shared.clear()
-            key = (suffix, places[item][0])
+                if len(spans) > SPANS_AT_ONCE:
+                    yield found()
+                    spans.clear()
+            key = (suffix, item[0])
             if key in group:
                 group[key].append(item)
             else:
                 group[key] = [item]
                 shared.append(same)
         finish()
-        columns = zip(*spans, strict=True) if spans else ([], [], [], [])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (id_arrow, pa.int64(), pa.int64(), pa.int64()), strict=True)],
-            names=["id", "text_hash", "from", "to"],
-        )
+        yield found()
 
     runs = docs.select("id", "text_hash", "text").mapInArrow(
         sort, f"bucket int, shared array<int>, rest array<binary>, before array<binary>, id array<{id_type}>, text_hash array<long>, anchor array<long>"
@@ -292,12 +299,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text")
     columns stay; a column named ``cut`` is replaced.
     """
     bound_batches(docs.sparkSession)
-    keyed = docs.withColumns({"_id": F.col(id_col), "_hash": F.xxhash64(F.col(text))})
-    spans = repeated_spans(keyed.select(F.col("_id").alias("id"), F.col("_hash").alias("text_hash"), F.col(text).cast("binary").alias("text")))
-    same = F.col("_id").eqNullSafe(spans["id"]) & (F.col("_hash") == spans["text_hash"])
-    return keyed.join(spans, same, "left").withColumn("cut", cut(F.col(text), F.col("spans"))).select(
-        *[c for c in docs.columns if c != "cut"], "cut"
-    )
+    own = [F.col(id_col).alias("id"), F.xxhash64(F.col(text)).alias("text_hash")]
+    spans = repeated_spans(docs.select(*own, F.col(text).cast("binary").alias("text")))
+    return with_cut(docs, own, spans, lambda spans: cut(F.col("doc")[text], spans))
 
 
 def deduplicated_substrings(spark: SparkSession, tables_dir: str) -> DataFrame:

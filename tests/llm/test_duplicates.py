@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
@@ -163,3 +164,19 @@ def test_near_embeddings_among_many_that_share_a_direction(spark, monkeypatch):
     frame = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>").repartition(3)
     got = sorted(tuple(r)[:3] for r in embedding_dedup.near_duplicates(frame).collect())
     assert got == [(i, int(n) - 1, int(r)) for i, (n, r) in enumerate(zip(near.sum(axis=1), roots))]
+
+
+def test_columns_and_ids_of_any_name_and_type(spark):
+    passage = "one two three four five six seven eight nine ten " * 8
+    rows = [(1, f"{passage}a", "x", 7, 8), (2, f"{passage}b", "y", 7, 8)]
+    frame = spark.createDataFrame(rows, "id int, text string, text_hash string, _id int, _k1 int")
+    for ids in ("int", "long", "string"):
+        given = frame.withColumn("id", F.col("id").cast(ids)).withColumnRenamed("_id", "spans")
+        got = suffix_dedup.without_repeats(given, "id")
+        assert got.columns == [*given.columns, "cut"]
+        assert sorted((str(r.id), r.text_hash, r.spans, bytes(r.cut.kept)) for r in got.collect()) == [("1", "x", 7, b"a"), ("2", "y", 7, b"b")]
+    got = substring_dedup.without_earlier_passages(frame, "id").orderBy("id").collect()
+    assert [(r.text_hash, r._id, r.cut.n_removed) for r in got] == [("x", 7, 0), ("y", 7, 80)]
+    with pytest.raises(TypeError, match="integers"):
+        substring_dedup.without_earlier_passages(frame, "text_hash")
+    assert simhash.one_of_each(frame, "id").columns == frame.columns
