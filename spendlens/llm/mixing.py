@@ -60,13 +60,15 @@ def schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
         return pa.array(np.searchsorted(ends, points.to_numpy(), side="right").astype(np.int32))
 
     owner.__annotations__ = {"points": pa.Array, "return": pa.Array}
+    # Nondeterministic to Spark, which would otherwise look owners up again for every filter it derives from the joins.
+    owners = F.arrow_udf(owner, "int").asNondeterministic()
     # The van der Corput point of a slot is its number with the binary digits reversed.
     point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
     slots = (
         spark.range(1 << bits if total else 0)
         .select(F.col("id").alias("slot"), point.alias("point"))
         .where(F.col("point") < total)
-        .select("slot", F.arrow_udf(owner, "int")("point").alias("source"), F.expr(f"slot div {BUCKET_ROWS}").alias("bucket"))
+        .select("slot", owners("point").alias("source"), F.expr(f"slot div {BUCKET_ROWS}").alias("bucket"))
     )
     return _positions(slots, "slot", F.lit(1)).select("slot", "source", F.col("start").alias("block"))
 
