@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens import schemas
+from spendlens.operators import restatements
 from spendlens.operators.audits import null_key_dedup, null_key_inflation
 from spendlens.operators.normalize import complete_key, type_records
 from spendlens.operators.registry import seed_registry
@@ -135,6 +136,18 @@ def remove_repeats(store: Store) -> None:
         change_facts(store, null_key_dedup(store.facts_on(dates)), "repair")
 
 
+def recover_rejected(records: DataFrame, loaded: DataFrame, quarantine: str) -> DataFrame:
+    """Records that rejected runs can still supply; all that can't be used are written to ``quarantine``.
+
+    ``records`` are those of rejected runs and ``loaded`` the keys of loaded ones (see
+    :func:`~spendlens.operators.restatements.recovered`). The quarantine, a new folder, has each
+    record with its run and the ``reason``.
+    """
+    judged = materialized(restatements.judged(records), "judged-records")
+    judged.where("reason is not null").write.parquet(quarantine)
+    return restatements.recovered(judged.where("reason is null"), loaded)
+
+
 def init_store(store: Store, registry: DataFrame | None = None, seed: DataFrame | None = None) -> DataFrame:
     """Create the empty fact table and any missing rollup, and seed the registry.
 
