@@ -166,6 +166,22 @@ def test_near_embeddings_among_many_that_share_a_direction(spark, monkeypatch):
     assert got == [(i, int(n) - 1, int(r)) for i, (n, r) in enumerate(zip(near.sum(axis=1), roots))]
 
 
+def test_near_embeddings_in_small_windows_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "WINDOW", 32)
+    monkeypatch.setattr(embedding_dedup, "TASK_ROWS", 5000)
+    # Made-up pairs at a cosine from 0.95 to 0.97, and one large group of near copies.
+    rng = np.random.default_rng(2)
+    ones = rng.standard_normal((4000, 32))
+    vectors = np.concatenate([ones, ones[:400] + 0.28 * rng.standard_normal((400, 32)), ones[500] + 0.1 * rng.standard_normal((800, 32))])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (units @ units.T >= 0.95).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    found = np.array([r[1] for r in sorted(embedding_dedup.near_duplicates(frame).collect())])
+    assert (found <= expected).all()
+    assert (found[4400:] == expected[4400:]).all()
+    assert found[:4400].sum() >= 0.99 * expected[:4400].sum()
+
+
 def test_columns_and_ids_of_any_name_and_type(spark):
     passage = "one two three four five six seven eight nine ten " * 8
     rows = [(1, f"{passage}a", "x", 7, 8), (2, f"{passage}b", "y", 7, 8)]
