@@ -4,8 +4,8 @@ The API answers one account and date range at a time, 500 records per page,
 with a ``paging.next`` link to the following page. The chain of links is
 serial, so parallelism comes from splitting the work into requests: one input
 partition per (account, date range), optionally split into single days, which
-the daily grain allows. Executors walk their request's pages; the driver only
-plans the requests.
+the daily grain allows; beyond 1,000 requests, several share a partition.
+Executors walk their requests' pages; the driver only plans the requests.
 
 Each page's records are handed on as it arrives, so a task holds one page
 however many a request has. A failed response, a timeout, or a body that isn't
@@ -17,7 +17,8 @@ sees to. Number tokens keep the text they were written with.
 Transports: ``http`` (the live API; the access token travels in a header, never
 in URLs, rows or errors) and ``replay`` (recorded responses in a Parquet table
 of ``request_url``, ``http_status``, ``body`` and an optional scope column),
-which is how the source is tested without a network.
+which is how the source is tested without a network. :func:`write_recording` lays
+out many recordings so that each request reads only its own.
 
 Usage::
 
@@ -37,15 +38,19 @@ import sys
 import urllib.error
 import urllib.parse
 import urllib.request
+import zlib
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from spendlens.schemas import WIRE_FIELDS
 
 DEFAULT_BASE_URL = "https://ads-api.example.test/v0"
 PAGE_SIZE = 500
+# Each task starts a reader, so beyond this many requests they share partitions.
+MAX_PARTITIONS = 1000
 # The fields to ask the API for by name; it adds the dates of the daily rows by itself.
 FIELDS = [f for f in WIRE_FIELDS if f != "date_start"]
 REQUEST = ["account_id", "since", "until", "request_tag"]
@@ -87,28 +92,65 @@ class HttpTransport:
             return exc.code, exc.read().decode("utf-8", "replace")
 
 
+def write_recording(responses: DataFrame, path: str, scope: str, order: list[str], folders: int) -> None:
+    """Write recorded responses for replays scoped by the column ``scope``, dealt over ``folders`` folders.
+
+    A scope's responses lie together in one folder, in the given order and in small row groups, so
+    a replay with ``replayFolders`` set to the same number reads little besides them.
+    """
+    folder = F.crc32(F.col(scope).cast("string").cast("binary")) % folders
+    (
+        responses.select(scope, "request_url", "http_status", "body", *[c for c in order if c != scope], folder.alias("folder"))
+        .repartition(min(folders, MAX_PARTITIONS), "folder")
+        .sortWithinPartitions("folder", scope, *order)
+        .write.option("parquet.block.size", 1 << 20).option("parquet.page.size.row.check.min", 10)
+        .partitionBy("folder").parquet(path)
+    )
+
+
 class ReplayTransport:
-    """Serves recorded responses from a Parquet table, optionally scoped to one recording."""
+    """Serves recorded responses from a Parquet table, optionally scoped to one recording.
 
-    def __init__(self, path: str, scope_column: str | None, scope_value: str | None):
+    It keeps the responses of the row group it read last, where a chain's next page often lies.
+    """
+
+    def __init__(self, path: str, scope_column: str | None, scope_value: str | None, folders: int = 0):
+        if folders and scope_value is not None:
+            path = f"{path}/folder={zlib.crc32(scope_value.encode()) % folders}"
         self.path = path
         self.scope_column = scope_column
         self.scope_value = scope_value
+        self.data = None
+        self.held = {}
 
     def fetch(self, url: str):
+        if url not in self.held:
+            self.held = self._group_with(url)
+        return self.held.get(url, (404, '{"error": {"message": "no recorded response"}}'))
+
+    def _group_with(self, url: str) -> dict:
+        """The scope's responses by URL from the first row group that has ``url``."""
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
 
-        data = ds.dataset(self.path, format="parquet")
-        cond = pc.field("request_url") == url
+        if self.data is None:
+            try:
+                self.data = ds.dataset(self.path, format="parquet")
+            except FileNotFoundError:  # no scope of this folder has a response
+                return {}
+        scope = pc.scalar(True)
         if self.scope_column and self.scope_value is not None:
-            scope_type = data.schema.field(self.scope_column).type
-            cond = cond & (pc.field(self.scope_column) == pc.scalar(self.scope_value).cast(scope_type))
-        table = data.to_table(filter=cond, columns=["http_status", "body"])
-        if table.num_rows == 0:
-            return 404, '{"error": {"message": "no recorded response"}}'
-        row = table.slice(0, 1).to_pylist()[0]
-        return row["http_status"], row["body"]
+            scope_type = self.data.schema.field(self.scope_column).type
+            scope = pc.field(self.scope_column) == pc.scalar(self.scope_value).cast(scope_type)
+        wanted = scope & (pc.field("request_url") == url)
+        for fragment in self.data.get_fragments():
+            for group in fragment.split_by_row_group(wanted, schema=self.data.schema):
+                if group.count_rows(filter=wanted):
+                    found = {}
+                    for row in group.to_table(filter=scope, columns=["request_url", "http_status", "body"]).to_pylist():
+                        found.setdefault(row["request_url"], (row["http_status"], row["body"]))
+                    return found
+        return {}
 
 
 class InsightsRequest(InputPartition):
@@ -119,6 +161,13 @@ class InsightsRequest(InputPartition):
         self.tag = tag
 
 
+class RequestGroup(InputPartition):
+    """Requests that one task answers one after another."""
+
+    def __init__(self, requests: list[InsightsRequest]):
+        self.requests = requests
+
+
 def _text(value):
     if value is None or isinstance(value, str):
         return value
@@ -162,6 +211,11 @@ def _parsed_page(body: str) -> tuple[list[list], str | None]:
     return [_record_row(record) for record in page["data"]], following
 
 
+def _without_requests(options):
+    """The options as tasks need them: each gets its own requests, not the list of all."""
+    return type(options)({k: v for k, v in options.items() if k != "requests"})
+
+
 class InsightsApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -173,6 +227,9 @@ class InsightsApiReader(DataSourceReader):
         # Recorded responses are found by their URL, which names no fields unless it is said to.
         self.fields = options.get("fields", "" if options.get("transport") == "replay" else ",".join(FIELDS))
 
+    def __getstate__(self):
+        return self.__dict__ | {"options": _without_requests(self.options), "requests": []}
+
     def partitions(self):
         parts = []
         for r in self.requests:
@@ -185,17 +242,25 @@ class InsightsApiReader(DataSourceReader):
                     day += dt.timedelta(days=1)
             else:
                 parts.append(InsightsRequest(r["account"], r["since"], r["until"], tag))
-        return parts
+        if len(parts) <= MAX_PARTITIONS:
+            return parts
+        size = -(-len(parts) // MAX_PARTITIONS)
+        return [RequestGroup(parts[i:i + size]) for i in range(0, len(parts), size)]
 
     def _transport(self, partition: InsightsRequest):
         kind = self.options.get("transport", "http")
         if kind == "http":
             return HttpTransport(self.options.get("token"), float(self.options.get("timeout", "60")))
         if kind == "replay":
-            return ReplayTransport(self.options["replayPath"], self.options.get("replayScope"), partition.tag)
+            folders = int(self.options.get("replayFolders", "0"))
+            return ReplayTransport(self.options["replayPath"], self.options.get("replayScope"), partition.tag, folders)
         raise ValueError(f"unknown transport {kind!r}")
 
-    def read(self, partition: InsightsRequest):
+    def read(self, partition: InsightsRequest | RequestGroup):
+        for request in partition.requests if isinstance(partition, RequestGroup) else [partition]:
+            yield from self._answered(request)
+
+    def _answered(self, partition: InsightsRequest):
         transport = self._transport(partition)
         head = [
             partition.account, dt.date.fromisoformat(partition.since), dt.date.fromisoformat(partition.until),
@@ -242,6 +307,11 @@ def completed_records(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 class InsightsApiSource(DataSource):
     """``spark.read.format("ads_insights")``: daily ad-level insights from the ads API."""
 
+    planned = False
+
+    def __getstate__(self):
+        return self.__dict__ | ({"options": _without_requests(self.options)} if self.planned else {})
+
     @classmethod
     def name(cls) -> str:
         return "ads_insights"
@@ -250,6 +320,7 @@ class InsightsApiSource(DataSource):
         return OUTPUT_SCHEMA
 
     def reader(self, schema) -> DataSourceReader:
+        self.planned = True
         return InsightsApiReader(self.options)
 
 
