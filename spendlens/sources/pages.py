@@ -23,11 +23,12 @@ from pyspark.sql import types as T
 
 from spendlens import schemas
 from spendlens.session import checkpoint_root
+from spendlens.tables import materialized
 
 # A JSON string, with the colon after it if it is a key, and the well-formed number that
 # follows, if one does. Every string is matched as a whole, so nothing inside one is changed.
 _STRING_AND_NUMBER = (
-    r'("(?:[^"\\]|\\.)*+"(?:\s*+:\s*+)?)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*[,}\]]))?'
+    r'("[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*+:\s*+)?)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?=\s*[,}\]]))?'
 )
 # Stands for a quote around such a number; JSON allows it nowhere.
 _MARK = "\x01"
@@ -41,8 +42,9 @@ def parse_bodies(pages: DataFrame) -> DataFrame:
     parsed = F.from_json(
         F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(schemas.PAGE), {"allowSingleQuotes": "false"}
     )
-    sound = (F.size(parsed) == 1) & ~F.contains("body", F.lit(_MARK))
-    out = pages.withColumn("page", F.when(sound, parsed[0]))
+    # The array is a column of its own first, so that each body is parsed once.
+    out = pages.withColumn("page", F.when(~F.contains("body", F.lit(_MARK)), parsed))
+    out = out.withColumn("page", F.when(F.size("page") == 1, F.col("page")[0]))
     usable = (
         (F.col("http_status") == 200)
         & F.col("page").isNotNull()
@@ -66,18 +68,23 @@ def flatten_pages(pages: DataFrame) -> DataFrame:
     return _records(parse_bodies(pages))
 
 
-def _links(parsed: DataFrame) -> DataFrame:
+def _outlined(parsed: DataFrame) -> DataFrame:
+    """Parsed pages with what the chain walk needs of them: ``next_url`` and the number of ``records``."""
+    return parsed.select(
+        "batch_id", "page_id", "page_no", "request_url", "usable", "page",
+        F.when(F.col("usable"), F.get_json_object("page.paging", "$.next")).alias("next_url"),
+        F.when(F.col("usable"), F.size("page.data")).otherwise(F.lit(0)).alias("records"),
+    )
+
+
+def _links(outlined: DataFrame) -> DataFrame:
     """One row per page: its successor on the chain (itself when the walk stops there) and its kind.
 
     kind is ``end`` (usable, no next link), ``bad`` (not usable), ``dangling``
     (the next link names no page of the run) or ``link``.
     """
-    nodes = parsed.select(
-        "batch_id", "page_id", "page_no", "request_url", "usable",
-        F.when(F.col("usable"), F.get_json_object("page.paging", "$.next")).alias("next_url"),
-        F.when(F.col("usable"), F.size("page.data")).otherwise(F.lit(0)).alias("records"),
-    )
-    targets = parsed.select(
+    nodes = outlined.drop("page")
+    targets = outlined.select(
         F.col("batch_id").alias("t_batch"), F.col("request_url").alias("t_url"),
         F.col("page_id").alias("t_page"), F.col("page_no").alias("t_no"),
     )
@@ -116,9 +123,12 @@ def walk_chains(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     Each doubling level is checkpointed, which keeps plans small and lets a
     lost executor recompute one level instead of the whole walk.
     """
-    checkpoint_root(pages.sparkSession)
-    parsed = parse_bodies(pages)
-    links = _checkpointed(_links(parsed))
+    return _walk(_outlined(parse_bodies(pages)))
+
+
+def _walk(outlined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    checkpoint_root(outlined.sparkSession)
+    links = _checkpointed(_links(outlined))
     longest = links.groupBy("batch_id").count().agg(F.max("count")).first()[0] or 1
     levels = max(1, (int(longest) - 1).bit_length())
 
@@ -154,9 +164,10 @@ def chain_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(records, runs)`` where ``records`` has flatten_pages' columns for
     the pages visited by completed walks, and ``runs`` is as in
-    :func:`walk_chains`. A failed run contributes no records.
+    :func:`walk_chains`. A failed run contributes no records. Bodies are parsed once and
+    written, since the walk and every use of the records read them.
     """
-    visited, runs = walk_chains(pages)
+    parsed = materialized(_outlined(parse_bodies(pages)), "parsed-pages")
+    visited, runs = _walk(parsed)
     keep = visited.join(runs.where("completed").select("batch_id"), "batch_id", "left_semi")
-    chosen = pages.join(keep, ["batch_id", "page_id"], "left_semi")
-    return flatten_pages(chosen), runs
+    return _records(parsed.join(keep, ["batch_id", "page_id"], "left_semi")), runs
