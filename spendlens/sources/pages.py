@@ -4,9 +4,9 @@ A page body is ``{"data": [records], "paging": {"cursors": {...}, "next": url}}`
 A page is usable when its status is 200, its body is well-formed JSON and it
 holds a ``data`` array.
 
-Number tokens are quoted before parsing, so a field typed as text keeps the
-number exactly as written (``1.50`` stays ``1.50``; a plain JSON parse into a
-text field would re-render it).
+Where a body has a number that a plain JSON parse into a text field would write
+differently, number tokens are quoted before parsing, so the field keeps the number
+exactly as written (``1.50`` stays ``1.50``).
 
 The chain walk starts at page 1 of a run and follows ``paging.next`` to the
 page of the same run whose ``request_url`` equals it. Long chains are walked
@@ -32,12 +32,16 @@ _STRING_AND_NUMBER = (
 )
 # Stands for a quote around such a number; JSON allows it nowhere.
 _MARK = "\x01"
+# Found in every body with a bare number that parsing would write differently: one with a
+# fraction or an exponent, or minus zero. It may also be found inside a string.
+_REWRITTEN_NUMBER = r"[:\[,]\s*+-?(?:[0-9]++[.eE]|(?<=-)0)"
 
 
 def parse_bodies(pages: DataFrame) -> DataFrame:
     """Add ``page`` (the parsed body) and ``usable`` (status 200, well-formed, has data)."""
     marked = F.regexp_replace("body", _STRING_AND_NUMBER, f"$1{_MARK}$2{_MARK}")
     quoted = F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+    quoted = F.when(F.col("body").rlike(_REWRITTEN_NUMBER), quoted).otherwise(F.col("body"))
     # As the only element of an array, so that text after the body makes it malformed.
     parsed = F.from_json(
         F.concat(F.lit("["), quoted, F.lit("]")), T.ArrayType(schemas.PAGE), {"allowSingleQuotes": "false"}
