@@ -17,6 +17,23 @@ from spendlens.sources.pages import chain_records
 from spendlens.tables import broadcast_if_small
 
 
+def typed_extracts(
+    wire: DataFrame, batches: DataFrame, *, missing_conversions: int | None = 0, as_landed: bool = False
+) -> DataFrame:
+    """:func:`type_records` output with batch_id for wire records and the positions of column batches.
+
+    With ``as_landed`` typed records keep the landed one as JSON in a column of that name.
+    """
+    def typed_from(landing: DataFrame, **kinds: str) -> DataFrame:
+        if as_landed:
+            fields = [c for c in wire.columns if c in landing.columns and c != "batch_id"] + [c for c in ("date",) if c in landing.columns]
+            landing = landing.withColumn("as_landed", F.to_json(F.struct(*fields)))
+        keep = ["batch_id", "as_landed"] if as_landed else ["batch_id"]
+        return type_records(landing, missing_conversions=missing_conversions, keep=keep, **kinds)
+
+    return typed_from(wire).unionByName(typed_from(unnest_columns(batches), date_column="date", conversions="total"))
+
+
 def landed_extracts(
     runs: DataFrame,
     records: DataFrame,
@@ -24,7 +41,6 @@ def landed_extracts(
     batches: DataFrame,
     *,
     missing_conversions: int | None = 0,
-    as_landed: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Type the extracts of ``runs`` from the landing each run names.
 
@@ -32,8 +48,7 @@ def landed_extracts(
     with batch_id for every landed record; ``sizes`` has one row per run with
     ``records`` (extract size; for pages, the data elements of the visited
     pages, even when the chain fails) and ``chain_failed``; ``wire`` holds the
-    raw wire records of record and page runs, for snapshots. With ``as_landed`` typed
-    records keep the landed one as JSON in a column of that name.
+    raw wire records of record and page runs, for snapshots.
     """
     def landed(kind: str) -> DataFrame:
         return broadcast_if_small(runs.where(F.col("landed_as") == kind).select("batch_id"))
@@ -46,18 +61,7 @@ def landed_extracts(
     wire_cols = ["batch_id", *[c for c in rec.columns if c != "batch_id"]]
     wire = rec.select(*wire_cols).unionByName(chain_recs.select(*wire_cols))
 
-    def typed_from(landing: DataFrame, **kinds: str) -> DataFrame:
-        if as_landed:
-            fields = [c for c in wire_cols if c in landing.columns and c != "batch_id"] + [c for c in ("date",) if c in landing.columns]
-            landing = landing.withColumn("as_landed", F.to_json(F.struct(*fields)))
-        keep = ["batch_id", "as_landed"] if as_landed else ["batch_id"]
-        return type_records(landing, missing_conversions=missing_conversions, keep=keep, **kinds)
-
-    typed = (
-        typed_from(rec)
-        .unionByName(typed_from(chain_recs))
-        .unionByName(typed_from(unnest_columns(cb), date_column="date", conversions="total"))
-    )
+    typed = typed_extracts(wire, cb, missing_conversions=missing_conversions)
 
     counts = (
         rec.groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("records"))
