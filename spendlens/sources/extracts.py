@@ -41,6 +41,7 @@ def landed_extracts(
     batches: DataFrame,
     *,
     missing_conversions: int | None = 0,
+    as_landed: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Type the extracts of ``runs`` from the landing each run names.
 
@@ -48,7 +49,7 @@ def landed_extracts(
     with batch_id for every landed record; ``sizes`` has one row per run with
     ``records`` (extract size; for pages, the data elements of the visited
     pages, even when the chain fails) and ``chain_failed``; ``wire`` holds the
-    raw wire records of record and page runs, for snapshots.
+    raw wire records of record and page runs, for snapshots. ``as_landed`` is as in :func:`typed_extracts`.
     """
     def landed(kind: str) -> DataFrame:
         return broadcast_if_small(runs.where(F.col("landed_as") == kind).select("batch_id"))
@@ -61,7 +62,7 @@ def landed_extracts(
     wire_cols = ["batch_id", *[c for c in rec.columns if c != "batch_id"]]
     wire = rec.select(*wire_cols).unionByName(chain_recs.select(*wire_cols))
 
-    typed = typed_extracts(wire, cb, missing_conversions=missing_conversions)
+    typed = typed_extracts(wire, cb, missing_conversions=missing_conversions, as_landed=as_landed)
 
     counts = (
         rec.groupBy("batch_id").agg(F.count(F.lit(1)).cast("long").alias("records"))
