@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.operators.upsert import run_order
+from spendlens.operators.upsert import RUN_ORDER, run_order
 from spendlens.schemas import KEY
 from spendlens.tables import broadcast_if_small, materialized
 
@@ -51,13 +51,16 @@ def vanished_records(records: DataFrame, runs: DataFrame) -> DataFrame:
     the later runs whose range holds the key's date: a running count over the runs of each
     account and date, so records are never joined with the ranges of all runs.
     """
-    reported = records.join(broadcast_if_small(runs.select("batch_id", "account_id", run_order().alias("at"))), "batch_id")
-    last = materialized(reported.groupBy("account_id", *KEY).agg(F.max("at").alias("at")), "last-reports")
-    asked = last.select("account_id", "date", "at").distinct().withColumn("runs", F.lit(0))
-    covering = requested_days(runs).select("account_id", "date", "at", F.lit(1).alias("runs"))
-    by_run = asked.union(covering).groupBy("account_id", "date", "at").agg(F.sum("runs").alias("runs"))
-    later = Window.partitionBy("account_id", "date").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    # A run's place among those of its account: a number, which groupings take the greatest of without sorting.
+    place = F.rank().over(Window.partitionBy("account_id").orderBy(*RUN_ORDER))
+    runs = runs.withColumn("place", place)
+    reported = records.join(broadcast_if_small(runs.select("batch_id", "account_id", "place")), "batch_id")
+    last = materialized(reported.groupBy("account_id", *KEY).agg(F.max("place").alias("place")), "last-reports")
+    asked = last.select("account_id", "date", "place").distinct().withColumn("runs", F.lit(0))
+    covering = requested_days(runs, "place").select("account_id", "date", "place", F.lit(1).alias("runs"))
+    by_run = asked.union(covering).groupBy("account_id", "date", "place").agg(F.sum("runs").alias("runs"))
+    later = Window.partitionBy("account_id", "date").orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1)
     missed = by_run.withColumn("missed_by", F.sum("runs").over(later)).where("missed_by > 0").drop("runs")
-    return last.join(broadcast_if_small(missed, materialize=True), ["account_id", "date", "at"]).select(
-        "account_id", *KEY, F.col("at.batch_id").alias("last_batch_id"), "missed_by"
-    )
+    named = runs.select("account_id", "place", F.col("batch_id").alias("last_batch_id")).distinct()
+    missed = broadcast_if_small(missed.join(named, ["account_id", "place"]), materialize=True)
+    return last.join(missed, ["account_id", "date", "place"]).select("account_id", *KEY, "last_batch_id", "missed_by")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from spendlens import schemas
 from spendlens.session import checkpoint_root
-from spendlens.tables import materialized
+from spendlens.tables import broadcast_if_small, materialized
 
 # A JSON string, with the colon after it if it is a key, and the well-formed number that
 # follows, if one does. Every string is matched as a whole, so nothing inside one is changed.
@@ -174,4 +174,6 @@ def chain_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = materialized(_outlined(parse_bodies(pages)), "parsed-pages")
     visited, runs = _walk(parsed)
     keep = visited.join(runs.where("completed").select("batch_id"), "batch_id", "left_semi")
+    # One short row per page: copied to every task, so that parsed pages needn't be shuffled.
+    keep = broadcast_if_small(keep.select("batch_id", "page_id"), materialize=True)
     return _records(parsed.join(keep, ["batch_id", "page_id"], "left_semi")), runs
